@@ -227,3 +227,68 @@ JOIN latest a ON a.customer_id = d.customer_id
 WHERE date_diff('day', a.latest_order, DATE '2011-12-12') <= 90
   AND ((d.order_value > 0 AND d.order_qty_articles > 0) OR (d.order_value < 0 AND d.order_qty_articles < 0))
 """
+
+
+# DuckDB statements for the single cleaning operators, default settings.
+# Each line's day, prefix and exact amount, as a common table expression.
+_LINES_CTE = """
+WITH l AS (
+    SELECT CustomerID AS customer_id,
+           substr(InvoiceDate, 1, 8) AS date_prefix,
+           strptime(trim(substr(InvoiceDate, 1, 8)), '%m/%d/%y')::DATE AS order_date,
+           UnitPrice::DECIMAL(18, 4) * Quantity AS amount,
+           Quantity AS qty
+    FROM invoice_lines
+)
+"""
+
+LINE_AMOUNTS_SQL = """
+SELECT InvoiceNo, StockCode, CustomerID,
+       (UnitPrice::DECIMAL(18, 4) * Quantity)::DOUBLE AS amount,
+       round(UnitPrice::DECIMAL(18, 4) * Quantity, 2)::DOUBLE AS amount_rounded
+FROM invoice_lines
+"""
+
+INVOICE_DAYS_SQL = """
+SELECT DISTINCT InvoiceDate AS invoice_date,
+       substr(InvoiceDate, 1, 8) AS date_prefix,
+       strptime(trim(substr(InvoiceDate, 1, 8)), '%m/%d/%y')::DATE AS invoice_day
+FROM invoice_lines
+"""
+
+DAILY_ORDERS_SQL = _LINES_CTE + """
+SELECT customer_id, order_date,
+       round(sum(amount), 2)::DOUBLE AS order_value,
+       sum(qty)::BIGINT AS order_qty_articles
+FROM l GROUP BY customer_id, order_date
+"""
+
+POSITIVE_DAY_FLAGS_SQL = _LINES_CTE + """
+SELECT customer_id, date_prefix, (CASE WHEN sum(amount) > 0 THEN 1 ELSE 0 END)::BIGINT AS positive_value
+FROM l WHERE order_date < DATE '2011-08-08'
+GROUP BY customer_id, date_prefix
+"""
+
+POSITIVE_DAY_COUNTS_SQL = (
+    "SELECT customer_id, sum(positive_value)::BIGINT AS cnt_positive_value FROM ("
+    + POSITIVE_DAY_FLAGS_SQL
+    + ") f GROUP BY customer_id"
+)
+
+REPEAT_CUSTOMERS_SQL = (
+    "SELECT * FROM (" + POSITIVE_DAY_COUNTS_SQL + ") c WHERE customer_id IS NOT NULL AND cnt_positive_value >= 2"
+)
+
+LATEST_ORDER_DATES_SQL = _LINES_CTE + """
+SELECT customer_id, max(order_date) AS latest_order,
+       date_diff('day', max(order_date), DATE '2011-12-12')::BIGINT AS days_before_end
+FROM l WHERE customer_id IS NOT NULL
+GROUP BY customer_id
+"""
+
+ACTIVE_CUSTOMERS_SQL = "SELECT * FROM (" + LATEST_ORDER_DATES_SQL + ") a WHERE days_before_end <= 90"
+
+CONSISTENT_SIGN_DAYS_SQL = (
+    "SELECT * FROM (" + DAILY_ORDERS_SQL + ") d WHERE (order_value > 0 AND order_qty_articles > 0) "
+    "OR (order_value < 0 AND order_qty_articles < 0)"
+)

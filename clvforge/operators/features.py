@@ -246,3 +246,39 @@ CUSTOMER_FEATURES_SQL = (
     "SELECT * FROM (" + UNFILTERED_FEATURES_SQL + ") u "
     "WHERE monetary_dnn > 0 AND monetary_dnn <= 15000 AND monetary_btyd > 0"
 )
+
+OBSERVATION_WINDOW_SQL = "SELECT * FROM customer_days WHERE order_date <= DATE '2011-08-08'"
+
+FIRST_ORDER_DATES_SQL = """
+SELECT customer_id, min(order_date) AS order_date_min
+FROM customer_days WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+REPEAT_DAY_VALUES_SQL = """
+SELECT d.customer_id, d.order_date, d.order_value, d.order_qty_articles,
+       CASE WHEN d.order_date = f.order_date_min THEN 0.0 ELSE d.order_value END AS order_value_btyd
+FROM customer_days d
+JOIN (SELECT customer_id, min(order_date) AS order_date_min FROM customer_days GROUP BY customer_id) f
+  ON f.customer_id = d.customer_id
+"""
+
+LIFETIME_TARGET_SQL = """
+SELECT customer_id, round(sum(order_value::DECIMAL(38, 10)), 2)::DOUBLE AS target_monetary
+FROM customer_days WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+CUSTOMER_SUMMARY_SQL = (
+    "SELECT customer_id, monetary_dnn, monetary_btyd, frequency_dnn, frequency_btyd, recency, \"T\", "
+    "time_between, avg_basket_value, avg_basket_size, cnt_returns, has_returned FROM ("
+    + UNFILTERED_FEATURES_SQL
+    + ") u"
+)
+
+EXCLUDED_CUSTOMERS_SQL = (
+    "SELECT * FROM (SELECT customer_id, monetary_dnn, monetary_btyd, "
+    "CASE WHEN monetary_dnn IS NULL OR monetary_dnn <= 0 THEN 'non_positive_spend' "
+    "WHEN monetary_dnn > 15000 THEN 'over_max_spend' "
+    "WHEN monetary_btyd IS NULL OR monetary_btyd <= 0 THEN 'no_repeat_spend' END AS reason FROM ("
+    + UNFILTERED_FEATURES_SQL
+    + ") u) e WHERE reason IS NOT NULL"
+)

@@ -164,3 +164,56 @@ __all__ = [
     "money_to_double",
     "repeated_line_report",
 ]
+
+
+# DuckDB statement: lines identical in all 8 columns (NULL matching NULL) that occur twice or more.
+REPEATED_LINE_REPORT_SQL = """
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+       count(*)::BIGINT AS copies
+FROM invoice_lines
+GROUP BY ALL
+HAVING count(*) >= 2
+"""
+
+
+def _stage_counts_sql() -> str:
+    from clvforge.operators.cleaning import CLEAN_ORDERS_SQL
+    from clvforge.plans.pipeline import INVOICE_FEATURES_SQL
+
+    return """
+WITH l AS (
+    SELECT CustomerID AS customer_id,
+           substr(InvoiceDate, 1, 8) AS date_prefix,
+           strptime(trim(substr(InvoiceDate, 1, 8)), '%m/%d/%y')::DATE AS order_date,
+           UnitPrice::DECIMAL(18, 4) * Quantity AS amount,
+           Quantity AS qty
+    FROM invoice_lines
+),
+days AS (
+    SELECT customer_id, order_date, round(sum(amount), 2) AS v, sum(qty) AS q
+    FROM l WHERE customer_id IS NOT NULL GROUP BY customer_id, order_date
+),
+flags AS (
+    SELECT customer_id, date_prefix, CASE WHEN sum(amount) > 0 THEN 1 ELSE 0 END AS pos
+    FROM l WHERE order_date < DATE '2011-08-08' AND customer_id IS NOT NULL GROUP BY customer_id, date_prefix
+),
+rep AS (SELECT customer_id FROM flags GROUP BY customer_id HAVING sum(pos) >= 2),
+act AS (
+    SELECT customer_id FROM l WHERE customer_id IS NOT NULL GROUP BY customer_id
+    HAVING date_diff('day', max(order_date), DATE '2011-12-12') <= 90
+)
+SELECT 'lines' AS stage, (SELECT count(*) FROM invoice_lines)::BIGINT AS n
+UNION ALL SELECT 'null_customer_lines', (SELECT count(*) FROM invoice_lines WHERE CustomerID IS NULL)
+UNION ALL SELECT 'customer_days', (SELECT count(*) FROM days)
+UNION ALL SELECT 'sign_failing_days', (SELECT count(*) FROM days WHERE NOT coalesce((v > 0 AND q > 0) OR (v < 0 AND q < 0), false))
+UNION ALL SELECT 'customers', (SELECT count(DISTINCT customer_id) FROM l)
+UNION ALL SELECT 'repeat_customers', (SELECT count(*) FROM rep)
+UNION ALL SELECT 'active_customers', (SELECT count(*) FROM act)
+UNION ALL SELECT 'repeat_and_active', (SELECT count(*) FROM rep JOIN act USING (customer_id))
+UNION ALL SELECT 'cleaned_rows', (SELECT count(*) FROM (""" + CLEAN_ORDERS_SQL + """) c)
+UNION ALL SELECT 'feature_rows', (SELECT count(*) FROM (""" + INVOICE_FEATURES_SQL + """) f)
+"""
+
+
+# DuckDB statement: rows and customers at each cleaning stage, default settings.
+CLEAN_STAGE_COUNTS_SQL = _stage_counts_sql()

@@ -34,3 +34,14 @@ def refresh_clean_and_features(
     cleaned = store.write(CLEANED_TABLE, clean_orders(lines, cfg))
     feats = store.write(FEATURES_TABLE, customer_features(cleaned, cfg))
     return cleaned, feats
+
+
+def _invoice_features_sql() -> str:
+    from clvforge.operators.cleaning import CLEAN_ORDERS_SQL
+    from clvforge.operators.features import CUSTOMER_FEATURES_SQL
+
+    return "WITH customer_days AS (" + CLEAN_ORDERS_SQL + ")\nSELECT * FROM (" + CUSTOMER_FEATURES_SQL + ") f"
+
+
+# DuckDB statement for the feature table built from raw invoice lines.
+INVOICE_FEATURES_SQL = _invoice_features_sql()

@@ -171,3 +171,80 @@ def declared_schemas(specs: DataFrame) -> dict[str, T.StructType]:
     for r in rows:
         out.setdefault(r["table_name"], []).append((r["field_name"], r["field_type"]))
     return {name: struct_from_fields(fields) for name, fields in out.items()}
+
+
+def _feed_sql() -> dict[str, str]:
+    f = CSV_FIELD
+    groups = ",".join(f"({f})" for _ in range(8))
+    names = ", ".join(f"'f{i}'" for i in range(1, 9))
+
+    def unquote(c: str) -> str:
+        return (
+            f"CASE WHEN {c} = '' OR {c} = '\"\"' THEN NULL "
+            f"WHEN starts_with({c}, '\"') THEN replace({c}[2:-2], '\"\"', '\"') ELSE {c} END"
+        )
+
+    judged = f"""
+WITH firsts AS (
+    SELECT file_name, min(received_at) AS first_at FROM invoice_feed GROUP BY file_name
+),
+fl AS (
+    SELECT d.file_name, d.line_no, d.line
+    FROM invoice_feed d JOIN firsts m ON m.file_name = d.file_name AND m.first_at = d.received_at
+    WHERE d.line <> ''
+),
+p AS (
+    SELECT *, regexp_full_match(line, '{f}(?:,{f}){{7}}') AS shape_ok,
+           regexp_extract(line, '^{groups}$', [{names}]) AS s
+    FROM fl
+),
+u AS (
+    SELECT file_name, line_no, line, shape_ok,
+           {unquote('s.f1')} AS InvoiceNo, {unquote('s.f2')} AS StockCode, {unquote('s.f3')} AS Description,
+           {unquote('s.f4')} AS q_txt, {unquote('s.f5')} AS InvoiceDate, {unquote('s.f6')} AS p_txt,
+           {unquote('s.f7')} AS CustomerID, {unquote('s.f8')} AS Country
+    FROM p
+),
+j AS (
+    SELECT *,
+           CASE WHEN NOT shape_ok THEN 'field_count'
+                WHEN q_txt IS NOT NULL AND NOT (regexp_full_match(q_txt, '-?[0-9]+') AND TRY_CAST(q_txt AS BIGINT) IS NOT NULL)
+                    THEN 'bad_quantity'
+                WHEN p_txt IS NOT NULL AND NOT regexp_full_match(p_txt, '-?[0-9]+([.][0-9]+)?') THEN 'bad_price'
+           END AS reason
+    FROM u
+)
+"""
+    return {
+        "validate": judged + "SELECT file_name, line_no, line, reason FROM j WHERE reason IS NOT NULL",
+        "status": judged
+        + """,
+v AS (SELECT file_name, count(*) AS data_lines, count(reason) AS bad_lines FROM j GROUP BY file_name)
+SELECT a.file_name, count(DISTINCT a.received_at)::BIGINT AS deliveries, min(a.received_at) AS first_received_at,
+       coalesce(max(v.data_lines), 0)::BIGINT AS data_lines, coalesce(max(v.bad_lines), 0)::BIGINT AS bad_lines,
+       coalesce(max(v.bad_lines), 0) = 0 AS accepted
+FROM invoice_feed a LEFT JOIN v ON v.file_name = a.file_name
+GROUP BY a.file_name
+""",
+        "ingest": judged
+        + """
+SELECT InvoiceNo, StockCode, Description, TRY_CAST(q_txt AS BIGINT) AS Quantity, InvoiceDate,
+       TRY_CAST(p_txt AS DOUBLE) AS UnitPrice, CustomerID, Country, file_name, line_no
+FROM j WHERE file_name NOT IN (SELECT file_name FROM j WHERE reason IS NOT NULL)
+""",
+    }
+
+
+# DuckDB statements for the delivered-file checks, written with regular
+# expressions instead of a CSV reader: bad lines with their reason, the
+# per-file status, and the loaded lines of accepted files.
+VALIDATE_INVOICE_FEED_SQL = _feed_sql()["validate"]
+FEED_FILE_STATUS_SQL = _feed_sql()["status"]
+INGEST_INVOICE_FEED_SQL = _feed_sql()["ingest"]
+
+DECLARED_TABLES_SQL = """
+SELECT DISTINCT table_name, position::BIGINT AS position, field_name,
+       CASE upper(field_type) WHEN 'STRING' THEN 'string' WHEN 'INTEGER' THEN 'bigint'
+            WHEN 'FLOAT' THEN 'double' WHEN 'DATE' THEN 'date' END AS spark_type
+FROM field_specs
+"""

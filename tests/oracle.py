@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -21,7 +22,14 @@ def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return list(rel.columns), rel.fetchall()
 
 
+def _naive_utc(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def _norm(v, digits: int):
+    v = _naive_utc(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -37,6 +45,7 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, rel_tol: float = 1e-9)
     cols, expected = duck_rows(tables_dir, sql)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
     got = [tuple(r) for r in spark_df.collect()]
+    expected = [tuple(_naive_utc(x) for x in r) for r in expected]
     assert len(got) == len(expected), (len(got), len(expected))
     got_sorted = sorted(got, key=lambda r: _key([_norm(x, 6) for x in r]))
     exp_sorted = sorted(expected, key=lambda r: _key([_norm(x, 6) for x in r]))
