@@ -34,6 +34,7 @@ from clvforge.modeling.special import betaln, digamma, hyp2f1, lgamma, minimize,
 # Bound on the histogram of (x, t_x, T) pulled to the driver; the calendar bounds it.
 MAX_HISTOGRAM_ROWS = 5_000_000
 HORIZON_DAYS = 126
+LOG_BOUND = 16.0
 
 
 @dataclasses.dataclass(frozen=True)
@@ -94,6 +95,10 @@ def fit_bgnbd(feats: DataFrame) -> BgNbdParams:
         raise ValueError("no customers to fit")
 
     def objective(theta):
+        # Parameters live in [e^-LOG_BOUND, e^LOG_BOUND]; with no dropout signal
+        # the likelihood rises towards a, b -> infinity, and the bound stops there.
+        if np.any(np.abs(theta) > LOG_BOUND):
+            return 1e300
         r, alpha, a, b = np.exp(theta)
         ll = bgnbd_log_likelihood(r, alpha, a, b, x, t_x, T)
         v = -float(np.dot(w, ll)) / total
@@ -115,7 +120,7 @@ def p_alive(params: BgNbdParams, x="x", t_x="t_x", T="T") -> Column:
 
 
 def expected_purchases_np(params: BgNbdParams, x, t_x, T, t) -> np.ndarray:
-    """E[repeat purchases in (T, T + t] | x, t_x, T]; needs a > 1."""
+    """E[repeat purchases in (T, T + t] | x, t_x, T] (closed form, any a != 1)."""
     r, alpha, a, b = params.r, params.alpha, params.a, params.b
     x, t_x, T, t = (np.asarray(v, float) for v in (x, t_x, T, t))
     z = t / (alpha + T + t)
@@ -127,8 +132,8 @@ def expected_purchases_np(params: BgNbdParams, x, t_x, T, t) -> np.ndarray:
 
 
 def expected_purchases(feats: DataFrame, params: BgNbdParams, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    if params.a <= 1:
-        raise ValueError("expected purchases need a > 1 in the fitted BG/NBD model")
+    if params.a == 1:
+        raise ValueError("the closed form of expected purchases is undefined at a = 1")
 
     @F.pandas_udf("double")
     def _expected(x: pd.Series, t_x: pd.Series, T: pd.Series) -> pd.Series:
@@ -263,8 +268,8 @@ def lifetime_value(
     purchase from gamma-gamma, or its population mean for customers without
     repeat spend.
     """
-    if bg.a <= 1 or gg.q <= 1:
-        raise ValueError("lifetime value needs a > 1 (BG/NBD) and q > 1 (gamma-gamma)")
+    if bg.a == 1 or gg.q <= 1:
+        raise ValueError("lifetime value needs a != 1 (BG/NBD) and q > 1 (gamma-gamma)")
     monthly_rate = (1 + annual_discount) ** (1 / 12) - 1
 
     @F.pandas_udf("double")

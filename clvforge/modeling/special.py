@@ -65,7 +65,7 @@ def hyp2f1(a, b, c, z, tol: float = 1e-16, max_terms: int = 500_000) -> np.ndarr
     return total
 
 
-def nelder_mead(f, x0, step: float = 0.5, xtol: float = 1e-10, ftol: float = 1e-12, max_iter: int = 20_000):
+def nelder_mead(f, x0, step: float = 0.5, xtol: float = 1e-10, ftol: float = 1e-13, max_iter: int = 5_000):
     """Minimise f over R^n with the Nelder-Mead simplex method."""
     x0 = np.asarray(x0, dtype=float)
     n = x0.size
@@ -75,7 +75,9 @@ def nelder_mead(f, x0, step: float = 0.5, xtol: float = 1e-10, ftol: float = 1e-
         order = np.argsort(vals)
         pts = [pts[i] for i in order]
         vals = [vals[i] for i in order]
-        if max(np.max(np.abs(p - pts[0])) for p in pts[1:]) < xtol and abs(vals[-1] - vals[0]) < ftol:
+        x_spread = max(np.max(np.abs(p - pts[0])) for p in pts[1:])
+        f_spread = abs(vals[-1] - vals[0])
+        if x_spread < xtol or f_spread <= ftol * max(1.0, abs(vals[0])):
             break
         centroid = np.mean(pts[:-1], axis=0)
         xr = centroid + (centroid - pts[-1])
