@@ -31,7 +31,7 @@ def invoice_day(c, strict: bool = True) -> Column:
     not a calendar date; otherwise such a prefix gives NULL.
     """
     text = F.trim(date_prefix(c))
-    parsed = F.to_date(text, DAY_PATTERN) if strict else F.try_to_date(text, F.lit(DAY_PATTERN))
+    parsed = F.to_date(text, DAY_PATTERN) if strict else F.try_to_date(text, DAY_PATTERN)
     return F.when(F.year(parsed) >= 2000 + CENTURY_PIVOT, F.add_months(parsed, -1200)).otherwise(parsed)
 
 
