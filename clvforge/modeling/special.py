@@ -50,7 +50,8 @@ def betaln(a, b) -> np.ndarray:
 
 def hyp2f1(a, b, c, z, tol: float = 1e-16, max_terms: int = 500_000) -> np.ndarray:
     """Gauss hypergeometric 2F1(a, b; c; z) for 0 <= z < 1 by its power series, elementwise."""
-    a, b, c, z = np.broadcast_arrays(*(np.asarray(v, dtype=float) for v in (a, b, c, z)))
+    a, b, c, z = np.broadcast_arrays(*(np.atleast_1d(np.asarray(v, dtype=float)) for v in (a, b, c, z)))
+    a, b, c, z = (v.copy() for v in (a, b, c, z))
     total = np.ones_like(z)
     term = np.ones_like(z)
     active = np.ones(z.shape, dtype=bool)
