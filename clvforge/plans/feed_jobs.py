@@ -27,15 +27,15 @@ def _feed(spark: SparkSession, tables_dir: str):
     return feed, fields
 
 
-def judged_first_deliveries(feed: DataFrame, fields) -> DataFrame:
+def classified_first_deliveries(feed: DataFrame, fields) -> DataFrame:
     ensure_checkpoint_dir(feed.sparkSession)
-    return fd.judge_lines(fd.first_deliveries(feed), fields).checkpoint()
+    return fd.classify_lines(fd.first_deliveries(feed), fields).checkpoint()
 
 
 def validate_invoice_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine the bad lines of each file's first delivery, with the first rule each breaks."""
     feed, fields = _feed(spark, tables_dir)
-    bad = fd.bad_lines(fd.judge_lines(fd.first_deliveries(feed), fields))
+    bad = fd.bad_lines(fd.classify_lines(fd.first_deliveries(feed), fields))
     return TableStore.for_session(spark).write(QUARANTINE_TABLE, bad)
 
 
@@ -47,13 +47,13 @@ def feed_file_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_feed(spark: SparkSession, feed: DataFrame, fields, store: TableStore) -> DataFrame:
     """Load accepted files into the line table (a full replacement) and store quarantine and rejects."""
     store.create_empty(LOADED_TABLE, fd.loaded_schema(fields))
-    judged = judged_first_deliveries(feed, fields)
-    store.write(QUARANTINE_TABLE, fd.bad_lines(judged))
+    classified = classified_first_deliveries(feed, fields)
+    store.write(QUARANTINE_TABLE, fd.bad_lines(classified))
     store.write(
         REJECTED_TABLE,
-        fd.file_verdicts(judged).filter(~F.col("accepted")).select("file_name", "data_lines", "bad_lines"),
+        fd.file_outcomes(classified).filter(~F.col("accepted")).select("file_name", "data_lines", "bad_lines"),
     )
-    return store.write(LOADED_TABLE, fd.accepted_lines(judged, fields))
+    return store.write(LOADED_TABLE, fd.accepted_lines(classified, fields))
 
 
 def ingest_invoice_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:

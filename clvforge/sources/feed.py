@@ -1,4 +1,4 @@
-"""Delivered CSV files, stored one row per physical line: judge, report and load them.
+"""Delivered CSV files, stored one row per physical line: classify, report and load them.
 
 A file may arrive more than once; only its earliest delivery is read. Each
 non-empty line must be an RFC-4180 record with exactly the declared fields;
@@ -78,7 +78,7 @@ def _field_ok(text: str, type_name: str):
     return F.lit(True)
 
 
-def judge_lines(lines: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
+def classify_lines(lines: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
     """Non-empty lines with their typed fields and ``reason`` (NULL for a good line).
 
     reason is the first rule broken: 'field_count' for a line that is not
@@ -102,23 +102,23 @@ def judge_lines(lines: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
     return cols.select(*keep, *typed, reason.alias("reason"))
 
 
-def bad_lines(judged: DataFrame) -> DataFrame:
-    return judged.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+def bad_lines(classified: DataFrame) -> DataFrame:
+    return classified.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
-def file_verdicts(judged: DataFrame) -> DataFrame:
-    """Per file of the judged lines: data_lines, bad_lines and accepted."""
-    return judged.groupBy("file_name").agg(
+def file_outcomes(classified: DataFrame) -> DataFrame:
+    """Per file of the classified lines: data_lines, bad_lines and accepted."""
+    return classified.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(F.col("reason").isNotNull()).alias("bad_lines"),
     ).withColumn("accepted", F.col("bad_lines") == 0)
 
 
-def accepted_lines(judged: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
+def accepted_lines(classified: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
     """Typed lines of files without a bad line, plus file_name and line_no."""
-    rejected = judged.filter(F.col("reason").isNotNull()).select("file_name").distinct()
+    rejected = classified.filter(F.col("reason").isNotNull()).select("file_name").distinct()
     names = [n for n, _ in fields]
-    return judged.join(rejected, "file_name", "left_anti").select(*names, "file_name", "line_no")
+    return classified.join(rejected, "file_name", "left_anti").select(*names, "file_name", "line_no")
 
 
 def feed_file_status(feed: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
@@ -127,8 +127,8 @@ def feed_file_status(feed: DataFrame, fields: list[tuple[str, str]]) -> DataFram
         F.count_distinct("received_at").alias("deliveries"),
         F.min("received_at").alias("first_received_at"),
     )
-    verdicts = file_verdicts(judge_lines(first_deliveries(feed), fields))
-    out = per_file.join(verdicts, "file_name", "left")
+    outcomes = file_outcomes(classify_lines(first_deliveries(feed), fields))
+    out = per_file.join(outcomes, "file_name", "left")
     return out.select(
         "file_name",
         F.col("deliveries").cast("long"),
@@ -184,7 +184,7 @@ def _feed_sql() -> dict[str, str]:
             f"WHEN starts_with({c}, '\"') THEN replace({c}[2:-2], '\"\"', '\"') ELSE {c} END"
         )
 
-    judged = f"""
+    classified = f"""
 WITH firsts AS (
     SELECT file_name, min(received_at) AS first_at FROM invoice_feed GROUP BY file_name
 ),
@@ -216,8 +216,8 @@ j AS (
 )
 """
     return {
-        "validate": judged + "SELECT file_name, line_no, line, reason FROM j WHERE reason IS NOT NULL",
-        "status": judged
+        "validate": classified + "SELECT file_name, line_no, line, reason FROM j WHERE reason IS NOT NULL",
+        "status": classified
         + """,
 v AS (SELECT file_name, count(*) AS data_lines, count(reason) AS bad_lines FROM j GROUP BY file_name)
 SELECT a.file_name, count(DISTINCT a.received_at)::BIGINT AS deliveries, min(a.received_at) AS first_received_at,
@@ -226,7 +226,7 @@ SELECT a.file_name, count(DISTINCT a.received_at)::BIGINT AS deliveries, min(a.r
 FROM invoice_feed a LEFT JOIN v ON v.file_name = a.file_name
 GROUP BY a.file_name
 """,
-        "ingest": judged
+        "ingest": classified
         + """
 SELECT InvoiceNo, StockCode, Description, TRY_CAST(q_txt AS BIGINT) AS Quantity, InvoiceDate,
        TRY_CAST(p_txt AS DOUBLE) AS UnitPrice, CustomerID, Country, file_name, line_no

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clvforge.functions import invoice_day
-from clvforge.sources.feed import accepted_lines, bad_lines, file_verdicts, first_deliveries, judge_lines, loaded_schema
+from clvforge.sources.feed import accepted_lines, bad_lines, file_outcomes, first_deliveries, classify_lines, loaded_schema
 from clvforge.sources.tables import _fs, ensure_checkpoint_dir, list_dirs, path_exists
 
 COMMIT_MARKER = "_COMMITTED"
@@ -87,17 +87,17 @@ class FeedLedger:
         ensure_checkpoint_dir(self.spark)
         handled = self.ledger().select("file_name")
         fresh = first_deliveries(feed_rows.join(handled, "file_name", "left_anti"))
-        judged = judge_lines(fresh, self.fields).checkpoint()
+        classified = classify_lines(fresh, self.fields).checkpoint()
         per_file = fresh.groupBy("file_name").agg(F.min("received_at").alias("first_received_at"))
-        verdicts = file_verdicts(judged)
-        ledger_rows = per_file.join(verdicts, "file_name", "left").select(
+        outcomes = file_outcomes(classified)
+        ledger_rows = per_file.join(outcomes, "file_name", "left").select(
             "file_name",
             "first_received_at",
             F.coalesce("data_lines", F.lit(0)).cast("long").alias("data_lines"),
             F.coalesce("bad_lines", F.lit(0)).cast("long").alias("bad_lines"),
             F.when(F.coalesce("accepted", F.lit(True)), "loaded").otherwise("rejected").alias("status"),
         )
-        lines = accepted_lines(judged, self.fields)
+        lines = accepted_lines(classified, self.fields)
         latest = (
             lines.filter(F.col("CustomerID").isNotNull())
             .groupBy(F.col("CustomerID").alias("customer_id"), F.col("InvoiceDate"))
@@ -108,7 +108,7 @@ class FeedLedger:
         )
         folder = f"{self.root}/steps/{step_id}--{uuid.uuid4().hex[:8]}"
         lines.write.mode("errorifexists").parquet(f"{folder}/lines")
-        bad_lines(judged).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+        bad_lines(classified).write.mode("errorifexists").parquet(f"{folder}/quarantine")
         latest.write.mode("errorifexists").parquet(f"{folder}/latest")
         ledger_rows.write.mode("errorifexists").parquet(f"{folder}/ledger")
         fs, p = _fs(self.spark, f"{folder}/{COMMIT_MARKER}")

@@ -53,7 +53,7 @@ def feed(spark):
 
 
 def test_reasons(spark, feed):
-    bad = {r.line_no: r.reason for r in fd.bad_lines(fd.judge_lines(fd.first_deliveries(feed), FIELDS)).collect()}
+    bad = {r.line_no: r.reason for r in fd.bad_lines(fd.classify_lines(fd.first_deliveries(feed), FIELDS)).collect()}
     assert bad == {
         1: "bad_quantity",
         2: "bad_quantity",
@@ -66,8 +66,8 @@ def test_reasons(spark, feed):
 
 
 def test_accepted_lines_are_typed_and_unquoted(spark, feed):
-    judged = fd.judge_lines(fd.first_deliveries(feed), FIELDS)
-    rows = sorted(fd.accepted_lines(judged, FIELDS).collect(), key=lambda r: (r.file_name, r.line_no))
+    classified = fd.classify_lines(fd.first_deliveries(feed), FIELDS)
+    rows = sorted(fd.accepted_lines(classified, FIELDS).collect(), key=lambda r: (r.file_name, r.line_no))
     assert [(r.file_name, r.line_no) for r in rows] == [("inbound/a.csv", 1), ("inbound/a.csv", 2), ("inbound/c.csv", 1)]
     assert rows[0].Description == 'FRAME 5" x 7", RED'
     assert rows[1].CustomerID is None and rows[1].UnitPrice == 0.2
@@ -124,9 +124,9 @@ def test_declared_schemas(spark, data_dir):
 
 def test_unknown_type_is_refused(spark):
     with pytest.raises(ValueError):
-        fd.judge_lines(spark.createDataFrame([("f", 1, T0, "x")], INVOICE_FEED), [("a", "BLOB")])
+        fd.classify_lines(spark.createDataFrame([("f", 1, T0, "x")], INVOICE_FEED), [("a", "BLOB")])
 
 
 def test_empty_lines_skipped(spark, feed):
-    judged = fd.judge_lines(feed, FIELDS)
-    assert judged.filter(F.col("line") == "").count() == 0
+    classified = fd.classify_lines(feed, FIELDS)
+    assert classified.filter(F.col("line") == "").count() == 0
