@@ -136,17 +136,24 @@ def consistent_sign_days(lines: DataFrame, cfg: ClvConfig = DEFAULT_CONFIG) -> D
     return daily_orders(lines, cfg).filter(consistent_sign())
 
 
-def annotated_days(rollup: DataFrame, cfg: ClvConfig = DEFAULT_CONFIG) -> DataFrame:
+def annotated_days(
+    rollup: DataFrame, cfg: ClvConfig = DEFAULT_CONFIG, partitioned_by_customer: bool = False
+) -> DataFrame:
     """Customer-days of non-NULL customers with the per-customer eligibility measures.
 
     ``rollup`` is ``prefix_rollup`` output. Adds ``latest_order`` (over all
     days, whatever their sign) and ``cnt_positive_value`` (positive prefixes
-    before the cutoff). Output stays hash-partitioned by customer.
+    before the cutoff). Output is hash-partitioned by customer; pass
+    ``partitioned_by_customer`` when the rollup already is (then nothing here
+    shuffles).
     """
-    dated = with_order_date(rollup.filter(F.col("customer_id").isNotNull()), cfg)
+    dated = with_order_date(rollup.filter(F.col("customer_id").isNotNull()), cfg).withColumn(
+        "positive", positive_flag(cfg)
+    )
+    if not partitioned_by_customer:
+        dated = dated.repartition("customer_id")
     days = (
-        dated.withColumn("positive", positive_flag(cfg))
-        .repartition("customer_id")
+        dated
         .groupBy("customer_id", "order_date")
         .agg(
             F.sum("amount").alias("amount"),

@@ -1,8 +1,8 @@
 """Back-tests: rebuild cleaned days and features under each stored parameter set.
 
 The prefix rollup of the lines does not depend on any parameter, so it is
-computed once and checkpointed to the shared folder; each setting then runs
-only the cheap, per-customer part of the plan on it. Settings never interact:
+computed once (one shared, reused exchange) and each setting runs only the
+cheap, per-customer part of the plan on it. Settings never interact:
 each one's rows come from its own branch of a union.
 """
 
@@ -17,12 +17,16 @@ from clvforge.config import ClvConfig
 from clvforge.operators.cleaning import annotated_days, clean_from_annotated, prefix_rollup
 from clvforge.operators.features import customer_features
 from clvforge.schemas import CUSTOMER_DAY_COLUMNS, FEATURE_COLUMNS
-from clvforge.sources.tables import ensure_checkpoint_dir
 
 
 def _shared_rollup(lines: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(lines.sparkSession)
-    return prefix_rollup(lines.filter(F.col("CustomerID").isNotNull())).checkpoint()
+    """The parameter-free rollup, hash-partitioned by customer.
+
+    Every setting's branch starts from this same subtree, so Spark computes
+    its two exchanges once and reuses them; each branch's regroup, window and
+    feature aggregates then run on that partitioning without a shuffle.
+    """
+    return prefix_rollup(lines.filter(F.col("CustomerID").isNotNull())).repartition("customer_id")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -32,7 +36,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def clean_orders_per_setting(lines: DataFrame, settings: dict[str, ClvConfig]) -> DataFrame:
     rollup = _shared_rollup(lines)
     parts = [
-        clean_from_annotated(annotated_days(rollup, cfg), cfg).select(
+        clean_from_annotated(annotated_days(rollup, cfg, partitioned_by_customer=True), cfg).select(
             F.lit(name).alias("setting_name"), *CUSTOMER_DAY_COLUMNS
         )
         for name, cfg in settings.items()
@@ -43,7 +47,7 @@ def clean_orders_per_setting(lines: DataFrame, settings: dict[str, ClvConfig]) -
 def _features_by_setting(lines: DataFrame, settings: dict[str, ClvConfig]) -> dict[str, DataFrame]:
     rollup = _shared_rollup(lines)
     return {
-        name: customer_features(clean_from_annotated(annotated_days(rollup, cfg), cfg), cfg)
+        name: customer_features(clean_from_annotated(annotated_days(rollup, cfg, partitioned_by_customer=True), cfg), cfg)
         for name, cfg in settings.items()
     }
 
