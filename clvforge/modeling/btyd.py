@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clvforge.modeling.special import betaln, digamma, hyp2f1, lgamma, minimize, nelder_mead, newton_maximize, trigamma
+from clvforge.modeling.special import betaln, digamma, hyp2f1, lgamma, minimize, newton_maximize, trigamma
 
 # Bound on the histogram of (x, t_x, T) pulled to the driver; the calendar bounds it.
 MAX_HISTOGRAM_ROWS = 5_000_000
@@ -296,15 +296,3 @@ def lifetime_value(
         (_discounted("x", "t_x", "T") * spend).alias("lifetime_value"),
     )
 
-
-__all__ = [
-    "BgNbdParams",
-    "GammaGammaParams",
-    "expected_purchases",
-    "expected_spend",
-    "fit_bgnbd",
-    "fit_gamma_gamma",
-    "lifetime_value",
-    "nelder_mead",
-    "p_alive",
-]

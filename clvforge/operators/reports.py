@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clvforge.config import DEFAULT_CONFIG, ClvConfig
-from clvforge.functions import consistent_sign, invoice_day, money_to_double, round_money
+from clvforge.functions import consistent_sign, invoice_day, round_money
 from clvforge.operators.cleaning import annotated_days, clean_from_annotated, eligible, prefix_rollup
 from clvforge.operators.features import customer_features
 from clvforge.schemas import INVOICE_LINE_COLUMNS, PREDICTORS
@@ -156,14 +156,6 @@ def approx_feature_quantiles(feats: DataFrame, accuracy: int = 10000) -> DataFra
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-__all__ = [
-    "approx_feature_quantiles",
-    "approx_monthly_customers",
-    "clean_stage_counts",
-    "feature_correlations",
-    "money_to_double",
-    "repeated_line_report",
-]
 
 
 # DuckDB statement: lines identical in all 8 columns (NULL matching NULL) that occur twice or more.

@@ -9,7 +9,6 @@ stored rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clvforge.config import DEFAULT_CONFIG
 from clvforge.operators import cleaning, features

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clvforge.modeling import btyd
 from clvforge.plans.pipeline import refresh_clean_and_features
@@ -57,5 +56,3 @@ def btyd_lifetime_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = _features(spark, tables_dir)
     return btyd.lifetime_value(feats, btyd.fit_bgnbd(feats), btyd.fit_gamma_gamma(feats))
 
-
-__all__ = ["F"]

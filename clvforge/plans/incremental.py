@@ -22,7 +22,6 @@ from clvforge.config import DEFAULT_CONFIG, ClvConfig
 from clvforge.operators.cleaning import (
     annotated_days,
     clean_from_annotated,
-    daily_orders_from_rollup,
     prefix_rollup,
     with_order_date,
 )

@@ -130,5 +130,5 @@ def test_hypergeometric_against_term_by_term_sum():
         term *= (a + k) * (b + k) / ((c + k) * (k + 1)) * z
         total += term
         k += 1
-    assert float(hyp2f1(a, b, c, z)) == pytest.approx(total, rel=1e-13)
+    assert float(hyp2f1(a, b, c, z)[0]) == pytest.approx(total, rel=1e-13)
     assert float(lgamma(np.array([0.3]))[0]) == pytest.approx(math.lgamma(0.3), rel=1e-14)
