@@ -132,3 +132,17 @@ def test_hypergeometric_against_term_by_term_sum():
         k += 1
     assert float(hyp2f1(a, b, c, z)[0]) == pytest.approx(total, rel=1e-13)
     assert float(lgamma(np.array([0.3]))[0]) == pytest.approx(math.lgamma(0.3), rel=1e-14)
+
+
+def test_value_deciles_against_sorted_ranks(spark):
+    from clvforge.modeling.evaluation import value_deciles
+
+    # Made-up scored customers: predictions 1..1000, realised value twice the prediction.
+    df = spark.createDataFrame([(f"c{i}", float(i), 2.0 * i) for i in range(1, 1001)], "customer_id string, predicted_monetary double, label double")
+    rows = {r.bucket: r for r in value_deciles(df).collect()}
+    assert sorted(rows) == list(range(1, 11))
+    assert sum(r.customers for r in rows.values()) == 1000
+    assert all(abs(r.customers - 100) <= 2 for r in rows.values())
+    assert rows[1].mean_realised > rows[10].mean_realised
+    assert sum(r.share_of_value for r in rows.values()) == pytest.approx(1.0)
+    assert rows[1].lift == pytest.approx(rows[1].mean_realised / 1001.0)
