@@ -74,9 +74,22 @@ def run_daily_orders_stream(
     return _run(agg, ChangeLog(spark, out_root), checkpoint_dir, available_now)
 
 
+DAY_KEYS, DAY_VALUES = ["customer_id", "order_date"], ["amount", "qty"]
+PREFIX_KEYS, PREFIX_VALUES = ["customer_id", "date_prefix"], ["amount"]
+
+
+def compact_daily_orders(spark: SparkSession, out_root: str) -> None:
+    """Snapshot the running customer-day totals so later reads skip old batches."""
+    ChangeLog(spark, out_root).snapshot(DAY_KEYS, DAY_VALUES, DAY_STATE)
+
+
+def compact_positive_prefixes(spark: SparkSession, out_root: str) -> None:
+    ChangeLog(spark, out_root).snapshot(PREFIX_KEYS, PREFIX_VALUES, PREFIX_STATE)
+
+
 def daily_orders_result(spark: SparkSession, out_root: str) -> DataFrame:
     """Current daily orders; rounding applies to each group's exact total."""
-    cur = ChangeLog(spark, out_root).current(["customer_id", "order_date"], ["amount", "qty"], DAY_STATE)
+    cur = ChangeLog(spark, out_root).current(DAY_KEYS, DAY_VALUES, DAY_STATE)
     return cur.select(
         "customer_id",
         "order_date",
@@ -116,7 +129,7 @@ def repeat_customers_result(spark: SparkSession, out_root: str, cfg: ClvConfig =
     A prefix's flag follows its current exact sum, so a late return can turn
     it off and take the customer out of the set again.
     """
-    cur = ChangeLog(spark, out_root).current(["customer_id", "date_prefix"], ["amount"], PREFIX_STATE)
+    cur = ChangeLog(spark, out_root).current(PREFIX_KEYS, PREFIX_VALUES, PREFIX_STATE)
     counts = cur.groupBy("customer_id").agg(
         F.sum(F.when(F.col("amount") > 0, 1).otherwise(0)).cast("long").alias("cnt_positive_value")
     )

@@ -11,6 +11,7 @@ from clvforge.plans.pipeline import invoice_features
 from clvforge.schemas import INVOICE_LINE_COLUMNS, INVOICE_LINES
 from clvforge.sources.tables import TableStore, read_table
 from clvforge.streaming.customer_days import (
+    compact_daily_orders,
     daily_orders_result,
     repeat_customers_result,
     run_daily_orders_stream,
@@ -38,11 +39,15 @@ def test_daily_orders_stream_survives_restart(spark, sf001):
     src, out, ckpt = (os.path.join(work, d) for d in ("in", "out", "ckpt"))
     _write_chunks(first, src, 3)
     run_daily_orders_stream(spark, src + "/*", out, ckpt)
+    compact_daily_orders(spark, out)
     # Restart from the checkpoint after more (and older) lines arrive.
     _write_chunks(second, src, 3, start=3)
     run_daily_orders_stream(spark, src + "/*", out, ckpt)
     run_daily_orders_stream(spark, src + "/*", out, ckpt)
     assert _rows(daily_orders_result(spark, out)) == _rows(daily_orders(lines))
+    compact_daily_orders(spark, out)
+    compact_daily_orders(spark, out)
+    assert _rows(daily_orders_result(spark, out)) == _rows(daily_orders(lines))
 
 
 def test_repeat_customer_stream(spark, sf001):
