@@ -184,7 +184,9 @@ def excluded_customers(days: DataFrame, cfg: ClvConfig = DEFAULT_CONFIG) -> Data
 # customer_days under the default settings. It joins each row to the
 # customer's first day, as the original two-statement formulation does.
 # Rounded ratios use integer cents: sign(s) * ((2|s| + n) // 2n) / 100.
-UNFILTERED_FEATURES_SQL = """
+def unfiltered_features_sql(frequency_cap: str = "600", monetary_cap: str = "100000", target_cap: str = "100000") -> str:
+    """The statement with cap expressions (numbers or scalar subqueries) filled in."""
+    return f"""
 WITH d AS (
     SELECT customer_id, order_date, order_value::DECIMAL(38, 10) AS v, order_qty_articles AS q
     FROM customer_days WHERE customer_id IS NOT NULL
@@ -235,13 +237,16 @@ SELECT customer_id,
        avg_basket_size::DOUBLE AS avg_basket_size,
        cnt_returns::BIGINT AS cnt_returns,
        (CASE WHEN cnt_returns > 0 THEN 1 ELSE 0 END)::BIGINT AS has_returned,
-       (CASE WHEN n - 1 > 600 THEN 600 ELSE n - 1 END)::BIGINT AS frequency_btyd_clipped,
-       (CASE WHEN monetary_btyd > 100000 THEN 100000 ELSE btyd_cents END)::DOUBLE AS monetary_btyd_clipped,
-       (CASE WHEN target > 100000 THEN 100000 ELSE target END)::DOUBLE AS target_monetary_clipped,
+       (CASE WHEN n - 1 > {frequency_cap} THEN {frequency_cap} ELSE n - 1 END)::BIGINT AS frequency_btyd_clipped,
+       (CASE WHEN monetary_btyd > {monetary_cap} THEN {monetary_cap} ELSE btyd_cents END)::DOUBLE AS monetary_btyd_clipped,
+       (CASE WHEN target > {target_cap} THEN {target_cap} ELSE target END)::DOUBLE AS target_monetary_clipped,
        target::DOUBLE AS target_monetary
 FROM r
 """
 
+
+UNFILTERED_FEATURES_SQL = unfiltered_features_sql()
+
 CUSTOMER_FEATURES_SQL = (
     "SELECT * FROM (" + UNFILTERED_FEATURES_SQL + ") u "
     "WHERE monetary_dnn > 0 AND monetary_dnn <= 15000 AND monetary_btyd > 0"
@@ -282,3 +287,15 @@ EXCLUDED_CUSTOMERS_SQL = (
     + UNFILTERED_FEATURES_SQL
     + ") u) e WHERE reason IS NOT NULL"
 )
+
+
+def _tight(col: str) -> str:
+    return f"(SELECT {col} FROM clv_settings WHERE setting_name = 'tight_caps')"
+
+
+# DuckDB statement: the feature table with the caps of the stored tight_caps setting.
+CUSTOMER_FEATURES_TIGHT_CAPS_SQL = (
+    "SELECT * FROM ("
+    + unfiltered_features_sql(_tight("frequency_cap"), _tight("monetary_cap"), _tight("target_cap"))
+    + ") u WHERE monetary_dnn > 0 AND monetary_dnn <= 15000 AND monetary_btyd > 0"
+)

@@ -83,3 +83,121 @@ def clip_counts(lines: DataFrame, settings: dict[str, ClvConfig]) -> DataFrame:
             )
         )
     return _union(parts)
+
+
+# DuckDB statements for the back-tests. They read the parameter sets from
+# clv_settings and join every line to every set, which is fine for checking.
+_PER_SETTING_CTES = """
+WITH st AS (SELECT * FROM clv_settings),
+l AS (
+    SELECT CustomerID AS customer_id,
+           substr(InvoiceDate, 1, 8) AS date_prefix,
+           strptime(trim(substr(InvoiceDate, 1, 8)), '%m/%d/%y')::DATE AS order_date,
+           UnitPrice::DECIMAL(18, 4) * Quantity AS amount,
+           Quantity AS qty
+    FROM invoice_lines WHERE CustomerID IS NOT NULL
+),
+flags AS (
+    SELECT st.setting_name, l.customer_id, l.date_prefix, CASE WHEN sum(l.amount) > 0 THEN 1 ELSE 0 END AS pos
+    FROM l JOIN st ON l.order_date < st.cutoff_date
+    GROUP BY st.setting_name, l.customer_id, l.date_prefix
+),
+rep AS (
+    SELECT f.setting_name, f.customer_id
+    FROM flags f JOIN st ON st.setting_name = f.setting_name
+    GROUP BY f.setting_name, f.customer_id, st.min_positive_days
+    HAVING sum(f.pos) >= st.min_positive_days
+),
+latest AS (SELECT customer_id, max(order_date) AS latest_order FROM l GROUP BY customer_id),
+days AS (
+    SELECT customer_id, order_date, round(sum(amount), 2) AS order_value, sum(qty) AS q
+    FROM l GROUP BY customer_id, order_date
+),
+cleaned AS (
+    SELECT r.setting_name, d.customer_id, d.order_date, d.order_value::DOUBLE AS order_value,
+           d.q::BIGINT AS order_qty_articles
+    FROM days d
+    JOIN rep r ON r.customer_id = d.customer_id
+    JOIN st ON st.setting_name = r.setting_name
+    JOIN latest a ON a.customer_id = d.customer_id
+    WHERE date_diff('day', a.latest_order, st.end_date) <= st.active_days
+      AND ((d.order_value > 0 AND d.q > 0) OR (d.order_value < 0 AND d.q < 0))
+),
+d AS (
+    SELECT setting_name, customer_id, order_date, order_value::DECIMAL(38, 10) AS v, order_qty_articles AS q
+    FROM cleaned
+),
+firsts AS (SELECT setting_name, customer_id, min(order_date) AS first_day FROM d GROUP BY setting_name, customer_id),
+obs AS (
+    SELECT d.*, st.cutoff_date, st.return_threshold,
+           CASE WHEN d.order_date = f.first_day THEN 0 ELSE d.v END AS v_btyd
+    FROM d
+    JOIN firsts f ON f.setting_name = d.setting_name AND f.customer_id = d.customer_id
+    JOIN st ON st.setting_name = d.setting_name
+    WHERE d.order_date <= st.cutoff_date
+),
+m AS (
+    SELECT setting_name, customer_id,
+           sum(v) AS s, count(v) AS cv, sum(v_btyd) AS sb, count(DISTINCT order_date) AS n,
+           date_diff('day', min(order_date), max(order_date)) AS recency,
+           date_diff('day', min(order_date), cutoff_date) AS t_age,
+           sum(q) AS sq, count(q) AS cq,
+           count(*) FILTER (WHERE v < return_threshold) AS cnt_returns
+    FROM obs GROUP BY setting_name, customer_id, cutoff_date
+),
+t AS (SELECT setting_name, customer_id, round(sum(v), 2) AS target FROM d GROUP BY setting_name, customer_id),
+r AS (
+    SELECT m.*, t.target, st.frequency_cap, st.monetary_cap, st.target_cap, st.max_monetary,
+           CASE WHEN n = 1 THEN 0 ELSE sb::DOUBLE / (n - 1) END AS monetary_btyd,
+           CASE WHEN n = 1 THEN 0
+                ELSE sign(sb) * ((2 * abs((sb * 100)::HUGEINT) + (n - 1)) // (2 * (n - 1))) / 100.0 END AS btyd_cents,
+           sign(recency) * ((2 * abs(recency * 100) + n) // (2 * n)) / 100.0 AS time_between,
+           CASE WHEN cv > 0 THEN sign(s) * ((2 * abs((s * 100)::HUGEINT) + cv) // (2 * cv)) / 100.0 END AS avg_basket_value,
+           CASE WHEN cq > 0 THEN sign(sq) * ((2 * abs(sq * 100) + cq) // (2 * cq)) / 100.0 END AS avg_basket_size
+    FROM m
+    JOIN t ON t.setting_name = m.setting_name AND t.customer_id = m.customer_id
+    JOIN st ON st.setting_name = m.setting_name
+),
+feats AS (
+    SELECT setting_name, customer_id,
+           s::DOUBLE AS monetary_dnn, monetary_btyd::DOUBLE AS monetary_btyd,
+           n::BIGINT AS frequency_dnn, (n - 1)::BIGINT AS frequency_btyd,
+           recency::BIGINT AS recency, t_age::BIGINT AS "T",
+           time_between::DOUBLE AS time_between, avg_basket_value::DOUBLE AS avg_basket_value,
+           avg_basket_size::DOUBLE AS avg_basket_size, cnt_returns::BIGINT AS cnt_returns,
+           (CASE WHEN cnt_returns > 0 THEN 1 ELSE 0 END)::BIGINT AS has_returned,
+           (CASE WHEN n - 1 > frequency_cap THEN frequency_cap ELSE n - 1 END)::BIGINT AS frequency_btyd_clipped,
+           (CASE WHEN monetary_btyd > monetary_cap THEN monetary_cap ELSE btyd_cents END)::DOUBLE AS monetary_btyd_clipped,
+           (CASE WHEN target > target_cap THEN target_cap ELSE target END)::DOUBLE AS target_monetary_clipped,
+           target::DOUBLE AS target_monetary,
+           frequency_cap, monetary_cap, target_cap
+    FROM r
+    WHERE s > 0 AND s <= max_monetary AND monetary_btyd > 0
+)
+"""
+
+CLEAN_ORDERS_PER_SETTING_SQL = _PER_SETTING_CTES + "SELECT * FROM cleaned"
+
+FEATURES_PER_SETTING_SQL = (
+    _PER_SETTING_CTES
+    + "SELECT setting_name, customer_id, monetary_dnn, monetary_btyd, frequency_dnn, frequency_btyd, recency, \"T\", "
+    "time_between, avg_basket_value, avg_basket_size, cnt_returns, has_returned, frequency_btyd_clipped, "
+    "monetary_btyd_clipped, target_monetary_clipped, target_monetary FROM feats"
+)
+
+CLIP_COUNTS_SQL = (
+    _PER_SETTING_CTES
+    + """, per AS (
+    SELECT st.setting_name,
+           count(f.customer_id) AS total,
+           count(f.customer_id) FILTER (WHERE f.frequency_btyd > f.frequency_cap) AS c_f,
+           count(f.customer_id) FILTER (WHERE f.monetary_btyd > f.monetary_cap) AS c_m,
+           count(f.customer_id) FILTER (WHERE f.target_monetary > f.target_cap) AS c_t
+    FROM st LEFT JOIN feats f ON f.setting_name = st.setting_name
+    GROUP BY st.setting_name
+)
+SELECT setting_name, 'frequency_btyd' AS capped_column, c_f::BIGINT AS rows_clipped, total::BIGINT AS rows_total FROM per
+UNION ALL SELECT setting_name, 'monetary_btyd', c_m::BIGINT, total::BIGINT FROM per
+UNION ALL SELECT setting_name, 'target_monetary', c_t::BIGINT, total::BIGINT FROM per
+"""
+)

@@ -7,6 +7,7 @@ import pytest
 from clvforge.modeling import regression
 from clvforge.operators import cleaning, features, reports
 from clvforge.plans import batch_jobs, feed_jobs, model_jobs, report_jobs
+from clvforge.plans import settings as per_setting
 from clvforge.plans.pipeline import INVOICE_FEATURES_SQL, invoice_features
 from clvforge.sources import feed
 from clvforge.sources.tables import read_table
@@ -40,6 +41,10 @@ CASES = {
     "feed_file_status": (feed_jobs.feed_file_status_job, feed.FEED_FILE_STATUS_SQL),
     "ingest_invoice_feed": (feed_jobs.ingest_invoice_feed_job, feed.INGEST_INVOICE_FEED_SQL),
     "create_declared_tables": (feed_jobs.create_declared_tables_job, feed.DECLARED_TABLES_SQL),
+    "customer_features_tight_caps": (batch_jobs.customer_features_tight_caps_job, features.CUSTOMER_FEATURES_TIGHT_CAPS_SQL),
+    "clean_orders_per_setting": (report_jobs.clean_orders_per_setting_job, per_setting.CLEAN_ORDERS_PER_SETTING_SQL),
+    "features_per_setting": (report_jobs.features_per_setting_job, per_setting.FEATURES_PER_SETTING_SQL),
+    "clip_counts": (report_jobs.clip_counts_job, per_setting.CLIP_COUNTS_SQL),
 }
 
 
