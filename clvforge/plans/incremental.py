@@ -120,3 +120,32 @@ def refresh_customers(store: TableStore, loaded: DataFrame, cfg: ClvConfig = DEF
         FEATURES, store.read(FEATURES).join(affected, "customer_id", "left_anti").unionByName(feats_touched)
     )
     _record(store, files)
+
+
+def _over_lines(sql: str, lines_sql: str) -> str:
+    """Point a statement over invoice_lines at another set of invoice lines."""
+    return sql.replace("FROM invoice_lines", f"FROM ({lines_sql}) all_lines")
+
+
+def _incremental_sql() -> dict[str, str]:
+    from clvforge.operators.cleaning import CLEAN_ORDERS_SQL, DAILY_ORDERS_SQL, LATEST_ORDER_DATES_SQL
+    from clvforge.plans.pipeline import INVOICE_FEATURES_SQL
+    from clvforge.sources.feed import INGEST_INVOICE_FEED_SQL
+
+    cols = "InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country"
+    loaded = f"SELECT {cols} FROM ({INGEST_INVOICE_FEED_SQL}) ingested"
+    combined = f"SELECT {cols} FROM invoice_lines UNION ALL {loaded}"
+    return {
+        "merge": _over_lines(DAILY_ORDERS_SQL, combined),
+        "clean": _over_lines(CLEAN_ORDERS_SQL, combined),
+        "features": _over_lines(INVOICE_FEATURES_SQL, combined),
+        "latest_loaded": _over_lines(LATEST_ORDER_DATES_SQL, loaded),
+    }
+
+
+# DuckDB statements: the batch results over invoice_lines together with the
+# accepted feed lines, which the incremental refreshes must equal.
+MERGED_DAILY_ORDERS_SQL = _incremental_sql()["merge"]
+INCREMENTAL_CLEAN_ORDERS_SQL = _incremental_sql()["clean"]
+INCREMENTAL_FEATURES_SQL = _incremental_sql()["features"]
+LATEST_LOADED_ORDERS_SQL = _incremental_sql()["latest_loaded"]

@@ -7,6 +7,7 @@ import pytest
 from clvforge.modeling import regression
 from clvforge.operators import cleaning, features, reports
 from clvforge.plans import batch_jobs, feed_jobs, model_jobs, report_jobs
+from clvforge.plans import incremental, incremental_jobs
 from clvforge.plans import settings as per_setting
 from clvforge.plans.pipeline import INVOICE_FEATURES_SQL, invoice_features
 from clvforge.sources import feed
@@ -45,6 +46,9 @@ CASES = {
     "clean_orders_per_setting": (report_jobs.clean_orders_per_setting_job, per_setting.CLEAN_ORDERS_PER_SETTING_SQL),
     "features_per_setting": (report_jobs.features_per_setting_job, per_setting.FEATURES_PER_SETTING_SQL),
     "clip_counts": (report_jobs.clip_counts_job, per_setting.CLIP_COUNTS_SQL),
+    "merge_feed_into_daily_orders": (incremental_jobs.merge_feed_into_daily_orders_job, incremental.MERGED_DAILY_ORDERS_SQL),
+    "incremental_clean_orders": (incremental_jobs.incremental_clean_orders_job, incremental.INCREMENTAL_CLEAN_ORDERS_SQL),
+    "incremental_features": (incremental_jobs.incremental_features_job, incremental.INCREMENTAL_FEATURES_SQL),
 }
 
 
