@@ -31,6 +31,7 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("status", T.StringType()),
     ]
 )
+SNAPSHOT_SCHEMA = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("step", T.StringType())])
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -65,8 +66,46 @@ class FeedLedger:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _snapshots(self) -> list[str]:
+        base = f"{self.root}/ledger_snapshots"
+        return [d for d in list_dirs(self.spark, base) if path_exists(self.spark, f"{base}/{d}/{COMMIT_MARKER}")]
+
     def ledger(self) -> DataFrame:
-        return self._read("ledger", LEDGER_SCHEMA)
+        """One row per handled file: the newest ledger snapshot plus steps committed after it."""
+        snaps = self._snapshots()
+        steps = self.committed_steps()
+        if not snaps:
+            return self._read("ledger", LEDGER_SCHEMA)
+        snap = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{self.root}/ledger_snapshots/{snaps[-1]}")
+        # Step names are few (one per step, not per file), so the covered set is small.
+        covered = {r["step"] for r in snap.select("step").distinct().collect()}
+        rest = [s for s in steps if s not in covered]
+        parts = [snap.filter(F.col("file_name").isNotNull()).drop("step")]
+        if rest:
+            parts.append(self.spark.read.schema(LEDGER_SCHEMA).parquet(*[f"{self.root}/steps/{s}/ledger" for s in rest]))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def compact(self) -> None:
+        """Fold the ledger rows of all committed steps into one new snapshot."""
+        steps = self.committed_steps()
+        if not steps:
+            return
+        rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(
+            *[f"{self.root}/steps/{s}/ledger" for s in steps]
+        ).withColumn("step", F.regexp_extract(F.input_file_name(), r"/steps/([^/]+)/ledger", 1))
+        empty = [s for s in steps if s not in {r["step"] for r in rows.select("step").distinct().collect()}]
+        if empty:
+            # Steps that handled no file get a placeholder row, so they count as covered.
+            rows = rows.unionByName(
+                self.spark.createDataFrame([(None, None, None, None, None, s) for s in empty], SNAPSHOT_SCHEMA)
+            )
+        folder = f"{self.root}/ledger_snapshots/s{len(steps):012d}--{uuid.uuid4().hex[:8]}"
+        rows.write.mode("errorifexists").parquet(folder)
+        fs, p = _fs(self.spark, f"{folder}/{COMMIT_MARKER}")
+        fs.create(p, False).close()
 
     def loaded_lines(self) -> DataFrame:
         return self._read("lines", loaded_schema(self.fields))
@@ -121,6 +160,7 @@ def resume_ingest(
     ledger: FeedLedger,
     files_per_step: int = 256,
     max_steps: int | None = None,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Load files in order of first arrival (ties by name), a bounded step at a time.
 
@@ -142,4 +182,6 @@ def resume_ingest(
         seq = len(ledger.committed_steps())
         ledger.run_step(f"s{seq:012d}", feed.filter(F.col("file_name").isin(names)))
         steps += 1
+        if compact_every and (seq + 1) % compact_every == 0:
+            ledger.compact()
     return ledger.loaded_lines()

@@ -87,7 +87,7 @@ def test_resume_after_stops_equals_one_run(spark, feed):
     full = {tuple(r) for r in resume_ingest(feed, once).collect()}
     stepped = FeedLedger(spark, os.path.join(root, "stepped"), FIELDS)
     for _ in range(10):
-        resume_ingest(feed, stepped, files_per_step=1, max_steps=1)
+        resume_ingest(feed, stepped, files_per_step=1, max_steps=1, compact_every=2)
     again = {tuple(r) for r in resume_ingest(feed, stepped, files_per_step=1).collect()}
     assert again == full and len(full) == 3
     ledger = {r.file_name: r.status for r in stepped.ledger().collect()}
