@@ -130,3 +130,36 @@ def test_unknown_type_is_refused(spark):
 def test_empty_lines_skipped(spark, feed):
     classified = fd.classify_lines(feed, FIELDS)
     assert classified.filter(F.col("line") == "").count() == 0
+
+
+def _deliver(spark, rows, folder, name, stamp):
+    path = os.path.join(folder, name)
+    spark.createDataFrame(rows, INVOICE_FEED).coalesce(1).write.parquet(path)
+    for f in os.listdir(path):
+        os.utime(os.path.join(path, f), (stamp, stamp))
+
+
+def test_stream_ingest_restarts_exactly_once(spark, feed):
+    from clvforge.streaming.feed_stream import run_feed_stream
+
+    rows = _feed_rows()
+    by_delivery = {}
+    for r in rows:
+        by_delivery.setdefault((r[0], r[2]), []).append(r)
+    ordered = sorted(by_delivery.items(), key=lambda kv: kv[0][1])
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, ckpt = os.path.join(work, "in"), os.path.join(work, "ckpt")
+    ledger = FeedLedger(spark, os.path.join(work, "ledger"), FIELDS)
+    base = 1_300_000_000
+    half = len(ordered) // 2
+    for i, (_, part) in enumerate(ordered[:half]):
+        _deliver(spark, part, src, f"d{i:03d}", base + i)
+    run_feed_stream(spark, src + "/*", ledger, ckpt, max_files_per_trigger=1)
+    for i, (_, part) in enumerate(ordered[half:], start=half):
+        _deliver(spark, part, src, f"d{i:03d}", base + i)
+    run_feed_stream(spark, src + "/*", ledger, ckpt, max_files_per_trigger=2)
+    run_feed_stream(spark, src + "/*", ledger, ckpt, max_files_per_trigger=2)
+    expected = {tuple(r) for r in fd.accepted_lines(fd.classify_lines(fd.first_deliveries(feed), FIELDS), FIELDS).collect()}
+    got = [tuple(r) for r in ledger.loaded_lines().collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
+    assert {r.file_name for r in ledger.quarantine().collect()} == {"inbound/b.csv"}
