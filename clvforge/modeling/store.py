@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from clvforge.sources.tables import _fs, list_dirs, new_version_name, path_exists, shared_dir
+from clvforge.sources.tables import hadoop_fs, list_dirs, new_version_name, path_exists, shared_dir
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -24,7 +24,7 @@ class ModelStore:
     def save(self, name: str, model: PipelineModel) -> str:
         path = f"{self.root}/{name}/{new_version_name()}"
         model.write().save(path)
-        fs, p = _fs(self.spark, f"{path}/{COMMIT_MARKER}")
+        fs, p = hadoop_fs(self.spark, f"{path}/{COMMIT_MARKER}")
         fs.create(p, False).close()
         return path
 

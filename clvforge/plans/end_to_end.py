@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clvforge.modeling import regression as reg
-from clvforge.plans.feed_jobs import _feed, ingest_feed
+from clvforge.plans.feed_jobs import feed_and_fields, ingest_feed
 from clvforge.plans.model_jobs import score_customers, train_clv_model
 from clvforge.plans.pipeline import refresh_clean_and_features
 from clvforge.schemas import INVOICE_LINE_COLUMNS
@@ -20,7 +20,7 @@ def run_end_to_end(spark: SparkSession, tables_dir: str, store: TableStore | Non
     is a full replacement, so reruns never duplicate rows.
     """
     store = store or TableStore.for_session(spark)
-    feed, fields = _feed(spark, tables_dir)
+    feed, fields = feed_and_fields(spark, tables_dir)
     loaded = ingest_feed(spark, feed, fields, store)
     lines = read_table(spark, tables_dir, "invoice_lines").select(*INVOICE_LINE_COLUMNS).unionByName(
         loaded.select(*[F.col(c) for c in INVOICE_LINE_COLUMNS])

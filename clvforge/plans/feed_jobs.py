@@ -21,7 +21,7 @@ def source_key(path: str) -> str:
     return hashlib.md5(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
-def _feed(spark: SparkSession, tables_dir: str):
+def feed_and_fields(spark: SparkSession, tables_dir: str):
     feed = read_table(spark, tables_dir, "invoice_feed")
     fields = fd.declared_fields(read_table(spark, tables_dir, "field_specs"))
     return feed, fields
@@ -34,13 +34,13 @@ def classified_first_deliveries(feed: DataFrame, fields) -> DataFrame:
 
 def validate_invoice_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine the bad lines of each file's first delivery, with the first rule each breaks."""
-    feed, fields = _feed(spark, tables_dir)
+    feed, fields = feed_and_fields(spark, tables_dir)
     bad = fd.bad_lines(fd.classify_lines(fd.first_deliveries(feed), fields))
     return TableStore.for_session(spark).write(QUARANTINE_TABLE, bad)
 
 
 def feed_file_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feed, fields = _feed(spark, tables_dir)
+    feed, fields = feed_and_fields(spark, tables_dir)
     return fd.feed_file_status(feed, fields)
 
 
@@ -57,7 +57,7 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, fields, store: TableStore)
 
 
 def ingest_invoice_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feed, fields = _feed(spark, tables_dir)
+    feed, fields = feed_and_fields(spark, tables_dir)
     return ingest_feed(spark, feed, fields, TableStore.for_session(spark))
 
 
@@ -72,6 +72,6 @@ def create_declared_tables_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def resume_feed_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load files one bounded step at a time in arrival order; rerunning resumes, never repeats."""
-    feed, fields = _feed(spark, tables_dir)
+    feed, fields = feed_and_fields(spark, tables_dir)
     ledger = FeedLedger(spark, f"{shared_dir(spark)}/clv_feed_resume/{source_key(tables_dir)}", fields)
     return resume_ingest(feed, ledger, files_per_step=64)

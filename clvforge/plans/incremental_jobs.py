@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from clvforge.plans import incremental as inc
-from clvforge.plans.feed_jobs import _feed, classified_first_deliveries
+from clvforge.plans.feed_jobs import feed_and_fields, classified_first_deliveries
 from clvforge.sources import feed as fd
 from clvforge.sources.tables import TableStore, read_table
 
@@ -19,7 +19,7 @@ def _fresh_store(spark: SparkSession, name: str) -> TableStore:
 
 
 def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feed, fields = _feed(spark, tables_dir)
+    feed, fields = feed_and_fields(spark, tables_dir)
     return fd.accepted_lines(classified_first_deliveries(feed, fields), fields)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from clvforge.functions import invoice_day
 from clvforge.sources.feed import accepted_lines, bad_lines, file_outcomes, first_deliveries, classify_lines, loaded_schema
-from clvforge.sources.tables import _fs, ensure_checkpoint_dir, list_dirs, path_exists
+from clvforge.sources.tables import hadoop_fs, ensure_checkpoint_dir, list_dirs, path_exists
 
 COMMIT_MARKER = "_COMMITTED"
 LEDGER_SCHEMA = T.StructType(
@@ -104,7 +104,7 @@ class FeedLedger:
             )
         folder = f"{self.root}/ledger_snapshots/s{len(steps):012d}--{uuid.uuid4().hex[:8]}"
         rows.write.mode("errorifexists").parquet(folder)
-        fs, p = _fs(self.spark, f"{folder}/{COMMIT_MARKER}")
+        fs, p = hadoop_fs(self.spark, f"{folder}/{COMMIT_MARKER}")
         fs.create(p, False).close()
 
     def loaded_lines(self) -> DataFrame:
@@ -150,7 +150,7 @@ class FeedLedger:
         bad_lines(classified).write.mode("errorifexists").parquet(f"{folder}/quarantine")
         latest.write.mode("errorifexists").parquet(f"{folder}/latest")
         ledger_rows.write.mode("errorifexists").parquet(f"{folder}/ledger")
-        fs, p = _fs(self.spark, f"{folder}/{COMMIT_MARKER}")
+        fs, p = hadoop_fs(self.spark, f"{folder}/{COMMIT_MARKER}")
         fs.create(p, False).close()
         return True
 

@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clvforge.sources.tables import _fs, list_dirs, path_exists
+from clvforge.sources.tables import hadoop_fs, list_dirs, path_exists
 
 COMMIT_MARKER = "_COMMITTED"
 SNAPSHOTS = "_snapshots"
@@ -42,7 +42,7 @@ class ChangeLog:
 
     def _commit(self, df: DataFrame, folder: str) -> None:
         df.write.mode("errorifexists").parquet(folder)
-        fs, p = _fs(self.spark, f"{folder}/{COMMIT_MARKER}")
+        fs, p = hadoop_fs(self.spark, f"{folder}/{COMMIT_MARKER}")
         fs.create(p, False).close()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
