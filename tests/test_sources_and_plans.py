@@ -87,3 +87,11 @@ def test_customer_day_features_without_join(spark, sf001):
     assert plan.count("Scan parquet") == 1
     assert "Join" not in plan
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_command_line_lists_every_job():
+    from clvforge.__main__ import jobs
+
+    names = jobs()
+    for expected in ("clean_orders", "invoice_features", "train_clv_model", "ingest_invoice_feed", "bgnbd_fit", "clv_end_to_end"):
+        assert expected in names
