@@ -19,6 +19,7 @@ def _one_row(spark: SparkSession, params, names: list[str], types: str) -> DataF
 
 
 def bgnbd_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maximum-likelihood BG/NBD parameters of the feature customers."""
     p = btyd.fit_bgnbd(_features(spark, tables_dir))
     return _one_row(
         spark, p, ["r", "alpha", "a", "b", "log_likelihood", "n_customers"],
@@ -27,17 +28,20 @@ def bgnbd_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bgnbd_expected_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected repeat purchases over the next 126 days per customer."""
     feats = _features(spark, tables_dir)
     return btyd.expected_purchases(feats, btyd.fit_bgnbd(feats))
 
 
 def bgnbd_alive_probability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability each customer is still active."""
     feats = _features(spark, tables_dir)
     params = btyd.fit_bgnbd(feats)
     return btyd.bgnbd_inputs(feats).select("customer_id", btyd.p_alive(params).alias("p_alive"))
 
 
 def gamma_gamma_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maximum-likelihood gamma-gamma spend parameters."""
     p = btyd.fit_gamma_gamma(_features(spark, tables_dir))
     return _one_row(
         spark, p, ["p", "q", "gamma", "log_likelihood", "n_customers"],
@@ -46,6 +50,7 @@ def gamma_gamma_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gamma_gamma_expected_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected spend per future purchase per repeat customer."""
     feats = _features(spark, tables_dir)
     params = btyd.fit_gamma_gamma(feats)
     return btyd.gamma_gamma_inputs(feats).select("customer_id", btyd.expected_spend(params).alias("expected_spend"))

@@ -31,4 +31,5 @@ def run_end_to_end(spark: SparkSession, tables_dir: str, store: TableStore | Non
 
 
 def clv_end_to_end_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files to written predictions in one run."""
     return run_end_to_end(spark, tables_dir)

@@ -40,6 +40,7 @@ def validate_invoice_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def feed_file_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: deliveries, first arrival, data and bad lines, accepted."""
     feed, fields = feed_and_fields(spark, tables_dir)
     return fd.feed_file_status(feed, fields)
 
@@ -57,6 +58,7 @@ def ingest_feed(spark: SparkSession, feed: DataFrame, fields, store: TableStore)
 
 
 def ingest_invoice_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load accepted delivered files into the typed line table; quarantine the rest."""
     feed, fields = feed_and_fields(spark, tables_dir)
     return ingest_feed(spark, feed, fields, TableStore.for_session(spark))
 

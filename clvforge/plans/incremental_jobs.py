@@ -24,6 +24,7 @@ def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_feed_into_daily_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily orders updated with the accepted delivered files, each merged once."""
     store = _fresh_store(spark, "daily")
     inc.init_daily_orders(store, read_table(spark, tables_dir, "invoice_lines"))
     loaded = _accepted(spark, tables_dir)
@@ -40,8 +41,10 @@ def _refreshed(spark: SparkSession, tables_dir: str) -> TableStore:
 
 
 def incremental_clean_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned days refreshed for the customers of new files only."""
     return _refreshed(spark, tables_dir).read(inc.CLEANED)
 
 
 def incremental_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature table refreshed for the customers of new files only."""
     return _refreshed(spark, tables_dir).read(inc.FEATURES)

@@ -20,32 +20,40 @@ def _settings(spark: SparkSession, tables_dir: str):
 
 
 def clean_stage_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and customers left after each cleaning and feature stage."""
     return reports.clean_stage_counts(_lines(spark, tables_dir))
 
 
 def repeated_line_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines identical in every column that occur more than once."""
     return reports.repeated_line_report(_lines(spark, tables_dir))
 
 
 def approx_monthly_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and approximate distinct customers per calendar month."""
     return reports.approx_monthly_customers(_lines(spark, tables_dir))
 
 
 def feature_correlations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric feature and target columns."""
     return reports.feature_correlations(invoice_features(_lines(spark, tables_dir)))
 
 
 def approx_feature_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate percentiles of the main features and the target."""
     return reports.approx_feature_quantiles(invoice_features(_lines(spark, tables_dir)))
 
 
 def features_per_setting_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature table rebuilt from raw lines under each stored parameter set."""
     return per_setting.features_per_setting(_lines(spark, tables_dir), _settings(spark, tables_dir))
 
 
 def clean_orders_per_setting_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned customer-days rebuilt under each stored parameter set."""
     return per_setting.clean_orders_per_setting(_lines(spark, tables_dir), _settings(spark, tables_dir))
 
 
 def clip_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows each cap clips, per stored parameter set."""
     return per_setting.clip_counts(_lines(spark, tables_dir), _settings(spark, tables_dir))
