@@ -146,3 +146,13 @@ def test_value_deciles_against_sorted_ranks(spark):
     assert rows[1].mean_realised > rows[10].mean_realised
     assert sum(r.share_of_value for r in rows.values()) == pytest.approx(1.0)
     assert rows[1].lift == pytest.approx(rows[1].mean_realised / 1001.0)
+
+
+def test_cross_validated_selection_chooses_lowest_cv_error(planted):
+    out = reg.cross_validated_selection(planted).collect()
+    assert {r.model for r in out} == set(reg.CANDIDATES)
+    chosen = [r for r in out if r.chosen]
+    assert len(chosen) == 1 and chosen[0].cv_rmse == min(r.cv_rmse for r in out)
+    assert chosen[0].holdout_rmse is not None
+    again = reg.cross_validated_selection(planted).collect()
+    assert [(r.model, r.params, r.cv_rmse) for r in again] == [(r.model, r.params, r.cv_rmse) for r in out]
