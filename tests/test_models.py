@@ -156,3 +156,23 @@ def test_cross_validated_selection_chooses_lowest_cv_error(planted):
     assert chosen[0].holdout_rmse is not None
     again = reg.cross_validated_selection(planted).collect()
     assert [(r.model, r.params, r.cv_rmse) for r in again] == [(r.model, r.params, r.cv_rmse) for r in out]
+
+
+def test_distributed_bgnbd_fit_agrees_with_driver_fit(feature_rows):
+    local = btyd.fit_bgnbd(feature_rows)
+    spread = btyd.fit_bgnbd(feature_rows, max_driver_rows=1)
+    assert spread.log_likelihood == pytest.approx(local.log_likelihood, rel=1e-8)
+    for name in ("r", "alpha", "a", "b"):
+        assert getattr(spread, name) == pytest.approx(getattr(local, name), rel=1e-2)
+
+
+def test_bgnbd_gradient_matches_differences():
+    x, tx, T = np.array([0.0, 1, 3, 7]), np.array([0.0, 10, 40, 90]), np.array([50.0, 60, 100, 120])
+    p = np.array([0.9, 40.0, 1.3, 4.0])
+    _, g = btyd.bgnbd_terms(*p, x, tx, T)
+    for i in range(4):
+        h = np.zeros(4)
+        h[i] = 1e-6 * p[i]
+        up = btyd.bgnbd_log_likelihood(*(p + h), x, tx, T)
+        down = btyd.bgnbd_log_likelihood(*(p - h), x, tx, T)
+        assert np.allclose(g[i], (up - down) / (2 * h[i]), rtol=1e-5, atol=1e-8)
