@@ -95,3 +95,14 @@ def test_command_line_lists_every_job():
     names = jobs()
     for expected in ("clean_orders", "invoice_features", "train_clv_model", "ingest_invoice_feed", "bgnbd_fit", "clv_end_to_end"):
         assert expected in names
+
+
+def test_settings_reuse_one_rollup(spark, sf001):
+    from clvforge.config import settings_from_table
+    from clvforge.plans.settings import features_per_setting
+
+    settings = settings_from_table(read_table(spark, sf001, "clv_settings"))
+    df = features_per_setting(read_table(spark, sf001, "invoice_lines"), settings)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReusedExchange") >= len(settings) - 1
