@@ -37,10 +37,18 @@ def _lines_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: i
     return spark.readStream.schema(INVOICE_LINES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
 
 
-def _run(agg: DataFrame, log: ChangeLog, checkpoint_dir: str, available_now: bool):
+def _run(agg: DataFrame, log: ChangeLog, checkpoint_dir: str, available_now: bool, snapshot=None,
+         compact_every: int = 50):
+    """Stream ``agg`` into the change log; every ``compact_every`` batches fold it into a snapshot."""
+
+    def handle(batch, batch_id: int) -> None:
+        log.write_batch(batch, batch_id)
+        if snapshot is not None and compact_every and (batch_id + 1) % compact_every == 0:
+            snapshot()
+
     writer = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: log.write_batch(batch, batch_id))
+        .foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -58,6 +66,7 @@ def run_daily_orders_stream(
     cfg: ClvConfig = DEFAULT_CONFIG,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    compact_every: int = 50,
 ):
     """Keep exact net value and units per customer and day across batches."""
     agg = (
@@ -71,7 +80,10 @@ def run_daily_orders_stream(
         .groupBy("customer_id", "order_date")
         .agg(F.sum("amount").alias("amount"), F.sum("qty").alias("qty"))
     )
-    return _run(agg, ChangeLog(spark, out_root), checkpoint_dir, available_now)
+    return _run(
+        agg, ChangeLog(spark, out_root), checkpoint_dir, available_now,
+        snapshot=lambda: compact_daily_orders(spark, out_root), compact_every=compact_every,
+    )
 
 
 DAY_KEYS, DAY_VALUES = ["customer_id", "order_date"], ["amount", "qty"]
@@ -106,6 +118,7 @@ def run_positive_prefix_stream(
     cfg: ClvConfig = DEFAULT_CONFIG,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    compact_every: int = 50,
 ):
     """Keep the exact net amount per customer and date prefix before the cutoff."""
     lines = _lines_stream(spark, source_dir, max_files_per_trigger).filter(F.col("CustomerID").isNotNull())
@@ -120,7 +133,10 @@ def run_positive_prefix_stream(
         .groupBy("customer_id", "date_prefix")
         .agg(F.sum("amount").alias("amount"))
     )
-    return _run(agg, ChangeLog(spark, out_root), checkpoint_dir, available_now)
+    return _run(
+        agg, ChangeLog(spark, out_root), checkpoint_dir, available_now,
+        snapshot=lambda: compact_positive_prefixes(spark, out_root), compact_every=compact_every,
+    )
 
 
 def repeat_customers_result(spark: SparkSession, out_root: str, cfg: ClvConfig = DEFAULT_CONFIG) -> DataFrame:

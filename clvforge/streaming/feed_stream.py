@@ -22,8 +22,13 @@ def run_feed_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    compact_every: int = 50,
 ):
-    """Start the ingest stream; with ``available_now`` it drains the folder and stops."""
+    """Start the ingest stream; with ``available_now`` it drains the folder and stops.
+
+    Every ``compact_every`` batches the ledger is folded into a snapshot, so
+    checking for already-handled files stays cheap on a long-running stream.
+    """
     stream = (
         spark.readStream.schema(INVOICE_FEED)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -36,6 +41,8 @@ def run_feed_stream(
             ledger.run_step(f"b{batch_id:012d}", batch)
         finally:
             batch.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            ledger.compact()
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

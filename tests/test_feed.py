@@ -157,7 +157,7 @@ def test_stream_ingest_restarts_exactly_once(spark, feed):
     run_feed_stream(spark, src + "/*", ledger, ckpt, max_files_per_trigger=1)
     for i, (_, part) in enumerate(ordered[half:], start=half):
         _deliver(spark, part, src, f"d{i:03d}", base + i)
-    run_feed_stream(spark, src + "/*", ledger, ckpt, max_files_per_trigger=2)
+    run_feed_stream(spark, src + "/*", ledger, ckpt, max_files_per_trigger=2, compact_every=1)
     run_feed_stream(spark, src + "/*", ledger, ckpt, max_files_per_trigger=2)
     expected = {tuple(r) for r in fd.accepted_lines(fd.classify_lines(fd.first_deliveries(feed), FIELDS), FIELDS).collect()}
     got = [tuple(r) for r in ledger.loaded_lines().collect()]

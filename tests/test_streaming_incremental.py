@@ -55,7 +55,7 @@ def test_repeat_customer_stream(spark, sf001):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src, out, ckpt = (os.path.join(work, d) for d in ("in", "out", "ckpt"))
     _write_chunks(lines, src, 4)
-    run_positive_prefix_stream(spark, src + "/*", out, ckpt, max_files_per_trigger=1)
+    run_positive_prefix_stream(spark, src + "/*", out, ckpt, max_files_per_trigger=1, compact_every=2)
     assert _rows(repeat_customers_result(spark, out)) == _rows(repeat_customers(lines))
 
 
