@@ -250,7 +250,7 @@ def _gg_x_part(p, q, xs, cx, n):
     return float(np.dot(cx, lgamma(p * xs + q) - lgamma(p * xs) + p * xs * np.log(xs))) - n * float(lgamma(q))
 
 
-def fit_gamma_gamma(feats: DataFrame, batch: int = 32, log_tol: float = 1e-7, max_rounds: int = 40) -> GammaGammaParams:
+def fit_gamma_gamma(feats: DataFrame, batch: int = 32, log_tol: float = 1e-3, max_rounds: int = 40) -> GammaGammaParams:
     data = gamma_gamma_inputs(feats).select("x", "m").persist()
     try:
         per_x = data.groupBy("x").agg(F.count(F.lit(1)).alias("c")).limit(MAX_HISTOGRAM_ROWS + 1).toPandas()
@@ -298,6 +298,8 @@ def fit_gamma_gamma(feats: DataFrame, batch: int = 32, log_tol: float = 1e-7, ma
             return np.log(v), val
 
         # Search log(gamma) on a shrinking grid; each round is one Spark aggregation.
+        # Once the grid is fine, one parabolic step through the best three points
+        # finishes the search with a single further pass.
         lo, hi = math.log(med) - 12.0, math.log(med) + 12.0
         best = None
         start = np.log([1.0, 2.0])
@@ -313,8 +315,17 @@ def fit_gamma_gamma(feats: DataFrame, batch: int = 32, log_tol: float = 1e-7, ma
                 best = results[k]
             step = grid[1] - grid[0]
             lo, hi = grid[k] - step, grid[k] + step
-            if hi - lo < log_tol:
+            if step < log_tol:
                 break
+        if 0 < k < batch - 1:
+            y0, y1, y2 = results[k - 1][0], results[k][0], results[k + 1][0]
+            curvature = y0 - 2 * y1 + y2
+            if curvature < 0:
+                g_new = math.exp(grid[k] + 0.5 * (y0 - y2) / curvature * step)
+                s0, s1 = gamma_sums([g_new])[0]
+                theta, ll = profile(g_new, s0, s1, best[1])
+                if ll > best[0]:
+                    best = (ll, theta, g_new)
         ll, theta, g = best
         p, q = (float(v) for v in np.exp(theta))
         return GammaGammaParams(p, q, float(g), float(ll), int(n))
