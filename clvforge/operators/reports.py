@@ -38,14 +38,15 @@ def clean_stage_counts(lines: DataFrame, cfg: ClvConfig = DEFAULT_CONFIG) -> Dat
     """
     spark = lines.sparkSession
     ensure_checkpoint_dir(spark)
-    rollup = prefix_rollup(lines).repartition("customer_id").checkpoint()
+    rollup = prefix_rollup(lines).checkpoint()
     line_counts = rollup.agg(
         F.sum("n_lines").cast("long").alias("lines"),
         F.coalesce(F.sum(F.when(F.col("customer_id").isNull(), F.col("n_lines"))), F.lit(0))
         .cast("long")
         .alias("null_customer_lines"),
     )
-    days = annotated_days(rollup, cfg, partitioned_by_customer=True).checkpoint()
+    # A checkpoint does not carry its partitioning into later plans, so regroup here.
+    days = annotated_days(rollup, cfg).checkpoint()
     day_counts = days.agg(
         F.count(F.lit(1)).alias("customer_days"),
         F.count_if(~consistent_sign(round_money("amount"), "qty")).alias("sign_failing_days"),
