@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from clvforge.sources.tables import hadoop_fs, list_dirs, new_version_name, path_exists, shared_dir
 
 COMMIT_MARKER = "_COMMITTED"
+TAG_PREFIX = "_TAG_"
 
 
 class ModelStore:
@@ -21,13 +22,29 @@ class ModelStore:
     def for_session(cls, spark: SparkSession, name: str = "clv_models") -> "ModelStore":
         return cls(spark, f"{shared_dir(spark)}/{name}")
 
-    def save(self, name: str, model: PipelineModel) -> str:
+    def save(self, name: str, model: PipelineModel, tag: str | None = None) -> str:
+        """Save a new version; ``tag`` (e.g. a training-data fingerprint) is kept beside it."""
         path = f"{self.root}/{name}/{new_version_name()}"
         model.write().save(path)
+        if tag:
+            fs, p = hadoop_fs(self.spark, f"{path}/{TAG_PREFIX}{tag}")
+            fs.create(p, False).close()
         fs, p = hadoop_fs(self.spark, f"{path}/{COMMIT_MARKER}")
         fs.create(p, False).close()
         return path
 
+    def latest_tag(self, name: str) -> str | None:
+        try:
+            path = self.latest_path(name)
+        except FileNotFoundError:
+            return None
+        fs, p = hadoop_fs(self.spark, path)
+        for status in fs.listStatus(p):
+            file_name = str(status.getPath().getName())
+            if file_name.startswith(TAG_PREFIX):
+                return file_name[len(TAG_PREFIX):]
+        return None
+
     def latest_path(self, name: str) -> str:
         base = f"{self.root}/{name}"
         versions = [v for v in list_dirs(self.spark, base) if path_exists(self.spark, f"{base}/{v}/{COMMIT_MARKER}")]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clvforge.modeling import regression as reg
 from clvforge.plans.feed_jobs import feed_and_fields, ingest_feed
-from clvforge.plans.model_jobs import score_customers, train_clv_model
+from clvforge.plans.model_jobs import chosen_model, score_customers
 from clvforge.plans.pipeline import refresh_clean_and_features
 from clvforge.schemas import INVOICE_LINE_COLUMNS
 from clvforge.sources.tables import TableStore, read_table
@@ -26,8 +26,8 @@ def run_end_to_end(spark: SparkSession, tables_dir: str, store: TableStore | Non
         loaded.select(*[F.col(c) for c in INVOICE_LINE_COLUMNS])
     )
     _, feats = refresh_clean_and_features(lines, store)
-    train_clv_model(spark, reg.training_frame(feats))
-    return score_customers(spark, read_table(spark, tables_dir, "scoring_input"), f"{store.root}/predictions")
+    model = chosen_model(spark, reg.training_frame(feats))
+    return score_customers(spark, read_table(spark, tables_dir, "scoring_input"), f"{store.root}/predictions", model)
 
 
 def clv_end_to_end_job(spark: SparkSession, tables_dir: str) -> DataFrame:

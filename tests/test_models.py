@@ -176,3 +176,10 @@ def test_bgnbd_gradient_matches_differences():
         up = btyd.bgnbd_log_likelihood(*(p + h), x, tx, T)
         down = btyd.bgnbd_log_likelihood(*(p - h), x, tx, T)
         assert np.allclose(g[i], (up - down) / (2 * h[i]), rtol=1e-5, atol=1e-8)
+
+
+def test_fingerprint_ignores_order_and_sees_changes(planted):
+    a = reg.frame_fingerprint(planted)
+    assert a == reg.frame_fingerprint(planted.repartition(3).orderBy(F.desc("customer_id")))
+    assert a != reg.frame_fingerprint(planted.limit(10))
+    assert a != reg.frame_fingerprint(planted.withColumn("label", F.col("label") + 1))
