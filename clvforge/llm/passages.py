@@ -4,7 +4,9 @@ A passage is any string of ``LENGTH`` bytes. Its key is the smallest hash of
 the short strings in it, so equal passages have equal keys wherever they stand,
 and neighbouring passages mostly share one. Passages whose key occurs once in
 the corpus cannot repeat; a bit table of the other keys tells which to look at.
-Those are sent, as runs of text with one key, to shards by their key. In each
+Those are sent, as runs of text with one key, to shards by their key. Where the
+key comes from a common phrase, a second short string outside the phrase takes
+its place, so that the many texts around the phrase go to many shards. In each
 shard a suffix array is refined by doubling, after Larsson and Sadakane: only
 suffixes that are still tied are sorted again, until ``LENGTH`` bytes are
 compared. Suffixes that remain tied there are equal passages, and all but the
@@ -30,6 +32,9 @@ GRAM = 32
 BATCH = 1 << 16
 #: Text that one shard sorts, about.
 SHARD_BYTES = 3 << 20
+#: A key that stands more often than this, and than a millionth of all keys, is common.
+COMMON = 1000
+MAX_COMMON = 1_000_000
 #: At most 64 MB of bit table. On a larger corpus it lets more text through than needed, but loses none.
 MAX_BITS = 1 << 29
 BITMAP_BITS = 1 << 15
@@ -106,27 +111,42 @@ def key_places(keys, owner, starts, ends, joined, begins, hashed) -> np.ndarray:
     return hashed[hashed == greatest]
 
 
-def _repeated_keys(docs: DataFrame, bits: int) -> tuple[np.ndarray, int]:
-    """A bit table of the keys that occur more than once, and about how many runs have them."""
+def divide_run(key: int, start: int, end: int, hashed: np.ndarray) -> list[tuple[int, int, int]]:
+    """Split a run with a common key by the smallest hash that does not overlap the key's short string."""
+    span = LENGTH - GRAM + 1
+    n = end - start - LENGTH + 1
+    own = hashed[start : end - GRAM + 1]
+    places = np.flatnonzero(own == key)
+    at = places[np.searchsorted(places, np.arange(n))] - np.arange(n)  # the first in each passage
+    near = np.abs(np.arange(span)[None] - at[:, None]) < GRAM
+    second = np.where(near, np.uint64(0xFFFFFFFFFFFFFFFF), np.lib.stride_tricks.sliding_window_view(own, span)).min(axis=1)
+    cuts = np.flatnonzero(np.concatenate([[True], second[1:] != second[:-1]]))
+    ends = np.append(cuts[1:], n) + LENGTH - 1
+    return [(int(second[a]), start + a, start + b) for a, b in zip(cuts.tolist(), ends.tolist(), strict=True)]
+
+
+def _repeated_keys(docs: DataFrame, bits: int) -> tuple[np.ndarray, int, np.ndarray]:
+    """A bit table of the keys that occur more than once, how often they do in all, and the common ones."""
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             found = [key_places(*batch) for batch in runs([(t or "").encode() for t in part["text"]])]
             if found:
                 keys, n = np.unique(np.concatenate(found), return_counts=True)
-                # A key that repeats here counts as two, however often it does.
-                yield pd.DataFrame({"key": np.repeat(keys, np.minimum(n, 2)).view(np.int64)})
+                yield pd.DataFrame({"key": keys.view(np.int64), "n": n})
 
     place = F.pmod("key", F.lit(bits))
-    repeated = docs.select("text").mapInPandas(run, "key long").groupBy("key").count().filter("count > 1")
+    repeated = docs.select("text").mapInPandas(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    repeated = stored(repeated.filter("n > 1"), "repeated-keys")
     maps = repeated.groupBy((place / BITMAP_BITS).cast("int").alias("at")).agg(
-        F.bitmap_construct_agg(place % BITMAP_BITS).alias("bits"), F.sum("count").alias("runs")
+        F.bitmap_construct_agg(place % BITMAP_BITS).alias("bits"), F.sum("n").alias("runs")
     )
     table, total = np.zeros((bits // BITMAP_BITS, BITMAP_BITS // 8), np.uint8), 0
     for row in maps.toLocalIterator():  # bits / BITMAP_BITS rows
         table[row["at"]] = np.frombuffer(row["bits"], np.uint8)
         total += row["runs"]
-    return table.reshape(-1), total
+    common = repeated.filter(F.col("n") > max(COMMON, total // MAX_COMMON)).select("key").toPandas()["key"]
+    return table.reshape(-1), total, np.sort(common.to_numpy(np.int64).view(np.uint64))
 
 
 def equal_passages(raw: np.ndarray) -> np.ndarray:
@@ -201,28 +221,30 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans doc_id, start, end (bytes) of ``docs`` (doc_id, text) that earlier passages cover; they may overlap."""
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     bits = min(MAX_BITS, max(BITMAP_BITS, 1 << int(size // 4).bit_length()))
-    table, total = _repeated_keys(docs, bits)
+    table, total, common = _repeated_keys(docs, bits)
     shards = max(1, -(-total * (LENGTH + 40) // SHARD_BYTES))
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    shared = docs.sparkSession.sparkContext.broadcast((table, common))
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = shared.value
+        table, common = shared.value
         for part in parts:
             part = part.sort_values("doc_id")
             ids, seen, rows = part["doc_id"].to_numpy(), set(), []
-            for keys, owner, starts, ends, joined, begins, _ in runs([(t or "").encode() for t in part["text"]]):
+            for keys, owner, starts, ends, joined, begins, hashed in runs([(t or "").encode() for t in part["text"]]):
                 bit = keys.view(np.int64) % bits
                 hit = np.flatnonzero(table[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
                 base = begins[owner[hit] - owner[0] + np.searchsorted(begins, starts[0], side="right") - 1] if len(hit) else hit
-                for key, doc, a, b, at in zip(
-                    keys[hit].tolist(), ids[owner[hit]].tolist(), starts[hit].tolist(), ends[hit].tolist(), base.tolist(), strict=True
+                often = np.isin(keys[hit], common).tolist()
+                for key, doc, a, b, at, divide in zip(
+                    keys[hit].tolist(), ids[owner[hit]].tolist(), starts[hit].tolist(), ends[hit].tolist(), base.tolist(), often, strict=True
                 ):
-                    text = joined[a:b]
-                    if text in seen:  # an equal run stands earlier in this batch
-                        rows.append((doc % shards, doc, a - at, b - at, None))
-                    else:
-                        seen.add(text)
-                        rows.append((key % shards, doc, a - at, b - at, text))
+                    for part_key, c, d in divide_run(key, a, b, hashed) if divide else [(key, a, b)]:
+                        text = joined[c:d]
+                        if text in seen:  # an equal run stands earlier in this batch
+                            rows.append((doc % shards, doc, c - at, d - at, None))
+                        else:
+                            seen.add(text)
+                            rows.append((part_key % shards, doc, c - at, d - at, text))
             yield pd.DataFrame(rows, columns=["shard", "doc_id", "start", "end", "run"])
 
     found = docs.mapInPandas(run, "shard long, doc_id long, start long, end long, run binary")
