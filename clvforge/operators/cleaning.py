@@ -147,9 +147,7 @@ def annotated_days(
     ``partitioned_by_customer`` when the rollup already is (then nothing here
     shuffles).
     """
-    dated = with_order_date(rollup.filter(F.col("customer_id").isNotNull()), cfg).withColumn(
-        "positive", positive_flag(cfg)
-    )
+    dated = with_order_date(rollup, cfg).withColumn("positive", positive_flag(cfg))
     if not partitioned_by_customer:
         dated = dated.repartition("customer_id")
     days = (
@@ -163,9 +161,13 @@ def annotated_days(
         )
     )
     per_customer = Window.partitionBy("customer_id")
-    return days.withColumn("latest_order", F.max("order_date").over(per_customer)).withColumn(
+    measured = days.withColumn("latest_order", F.max("order_date").over(per_customer)).withColumn(
         "cnt_positive_value", F.sum("positive_prefixes").over(per_customer)
     )
+    # Anonymous days go last, after their dates were parsed. A minus year is never 0 or more;
+    # naming it keeps the filter from being moved below the parsing.
+    size = F.coalesce(F.length("customer_id"), F.lit(-1))
+    return measured.filter(F.greatest(size, -F.coalesce(F.year("order_date"), F.lit(1))) >= 0)
 
 
 def eligible(cfg: ClvConfig):
@@ -192,9 +194,11 @@ def clean_orders(lines: DataFrame, cfg: ClvConfig = DEFAULT_CONFIG) -> DataFrame
     before the cutoff whose unrounded net amount is positive, and a latest
     day (over all its lines) at most ``active_days`` before the end date.
     Its days, NULL day included, are kept when value and units share a sign.
+    Anonymous lines are dropped only after their dates were parsed, so that a
+    bad date fails the job whoever the line belongs to.
     """
-    rollup = prefix_rollup(lines.filter(F.col("CustomerID").isNotNull()))
-    return clean_from_annotated(annotated_days(rollup, cfg), cfg)
+    days = annotated_days(prefix_rollup(lines), cfg)
+    return clean_from_annotated(days, cfg)
 
 
 # DuckDB statement computing the cleaned customer-days under the default

@@ -47,7 +47,6 @@ def feed_file_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_feed(spark: SparkSession, feed: DataFrame, fields, store: TableStore) -> DataFrame:
     """Load accepted files into the line table (a full replacement) and store quarantine and rejects."""
-    store.create_empty(LOADED_TABLE, fd.loaded_schema(fields))
     classified = classified_first_deliveries(feed, fields)
     store.write(QUARANTINE_TABLE, fd.bad_lines(classified))
     store.write(

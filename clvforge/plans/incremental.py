@@ -7,10 +7,10 @@ does not matter. Only customers that appear in the new lines are re-cleaned
 and re-featurized; every other customer's rows are carried over unchanged.
 Raw lines are never re-read.
 
-Each refresh writes new versions of its tables (see ``TableStore``): the
-stored tables switch to the new rows only once all are written. Applied files
-are recorded, and a file already applied is skipped, so re-applying changes
-nothing.
+Each refresh writes a new version of all its tables and of the list of applied
+files, and one marker commits them together (see ``TableStore.start_group``).
+A refresh stopped at any point leaves the old version in place, and a file
+already applied is skipped, so a rerun neither loses nor repeats it.
 """
 
 from __future__ import annotations
@@ -28,11 +28,13 @@ from clvforge.operators.cleaning import (
 from clvforge.operators.features import customer_features
 from clvforge.sources.tables import TableStore
 
-ROLLUP = "line_rollup"
-DAILY = "daily_orders_exact"
-CLEANED = "data_cleaned"
-FEATURES = "features_n_target"
-APPLIED = "applied_files"
+# Tables of one group are replaced together, with the list of files they hold.
+DAILY = "daily_state/daily_orders_exact"
+DAILY_FILES = "daily_state/applied_files"
+ROLLUP = "clean_state/line_rollup"
+CLEANED = "clean_state/data_cleaned"
+FEATURES = "clean_state/features_n_target"
+CLEAN_FILES = "clean_state/applied_files"
 
 
 def _sum_rollups(rollup: DataFrame) -> DataFrame:
@@ -41,20 +43,14 @@ def _sum_rollups(rollup: DataFrame) -> DataFrame:
     )
 
 
-def _applied(store: TableStore) -> DataFrame:
-    if store.exists(APPLIED):
-        return store.read(APPLIED)
+def _no_files(store: TableStore) -> DataFrame:
     return store.spark.createDataFrame([], "file_name string")
 
 
-def _new_lines(store: TableStore, loaded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Loaded lines of files not applied yet, and those files' names."""
-    fresh = loaded.join(_applied(store), "file_name", "left_anti")
-    return fresh, fresh.select("file_name").distinct()
-
-
-def _record(store: TableStore, files: DataFrame) -> None:
-    store.write(APPLIED, _applied(store).unionByName(files).distinct())
+def _new_lines(applied: DataFrame, loaded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Loaded lines of files not applied yet, and the names of all files applied after them."""
+    fresh = loaded.join(applied, "file_name", "left_anti")
+    return fresh, applied.unionByName(fresh.select("file_name").distinct())
 
 
 # -- daily orders -------------------------------------------------------------------
@@ -68,18 +64,24 @@ def exact_daily(rollup: DataFrame, cfg: ClvConfig) -> DataFrame:
 
 
 def init_daily_orders(store: TableStore, lines: DataFrame, cfg: ClvConfig = DEFAULT_CONFIG) -> DataFrame:
-    return store.write(DAILY, exact_daily(prefix_rollup(lines), cfg))
+    group = store.start_group("daily_state")
+    table = group.write(DAILY, exact_daily(prefix_rollup(lines), cfg))
+    group.write(DAILY_FILES, _no_files(store))
+    group.commit()
+    return table
 
 
 def merge_into_daily_orders(store: TableStore, loaded: DataFrame, cfg: ClvConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add the exact day totals of not-yet-merged files into the stored table; returns it rounded."""
-    fresh, files = _new_lines(store, loaded)
+    fresh, files = _new_lines(store.read(DAILY_FILES), loaded)
     incoming = exact_daily(prefix_rollup(fresh), cfg)
     merged = store.read(DAILY).unionByName(incoming).groupBy("customer_id", "order_date").agg(
         F.sum("amount").alias("amount"), F.sum("qty").alias("qty")
     )
-    table = store.write(DAILY, merged)
-    _record(store, files)
+    group = store.start_group("daily_state")
+    table = group.write(DAILY, merged)
+    group.write(DAILY_FILES, files)
+    group.commit()
     return rounded_daily(table)
 
 
@@ -97,29 +99,34 @@ def rounded_daily(exact: DataFrame) -> DataFrame:
 
 def init_clean_state(store: TableStore, lines: DataFrame, cfg: ClvConfig = DEFAULT_CONFIG) -> None:
     """Full build: rollup state, cleaned table and feature table."""
-    rollup = store.write(ROLLUP, prefix_rollup(lines.filter(F.col("CustomerID").isNotNull())))
-    cleaned = store.write(CLEANED, clean_from_annotated(annotated_days(rollup, cfg), cfg))
-    store.write(FEATURES, customer_features(cleaned, cfg))
+    group = store.start_group("clean_state")
+    rollup = group.write(ROLLUP, prefix_rollup(lines.filter(F.col("CustomerID").isNotNull())))
+    cleaned = group.write(CLEANED, clean_from_annotated(annotated_days(rollup, cfg), cfg))
+    group.write(FEATURES, customer_features(cleaned, cfg))
+    group.write(CLEAN_FILES, _no_files(store))
+    group.commit()
 
 
 def refresh_customers(store: TableStore, loaded: DataFrame, cfg: ClvConfig = DEFAULT_CONFIG) -> None:
     """Re-clean and re-featurize only the customers with lines in not-yet-applied files."""
-    fresh, files = _new_lines(store, loaded)
+    fresh, files = _new_lines(store.read(CLEAN_FILES), loaded)
+    group = store.start_group("clean_state")
     incoming = prefix_rollup(fresh.filter(F.col("CustomerID").isNotNull()))
     affected = incoming.select("customer_id").distinct()
     old = store.read(ROLLUP)
     touched = _sum_rollups(old.join(affected, "customer_id", "left_semi").unionByName(incoming))
-    rollup = store.write(ROLLUP, old.join(affected, "customer_id", "left_anti").unionByName(touched))
+    rollup = group.write(ROLLUP, old.join(affected, "customer_id", "left_anti").unionByName(touched))
     touched = rollup.join(affected, "customer_id", "left_semi")
     cleaned_touched = clean_from_annotated(annotated_days(touched, cfg), cfg)
-    cleaned = store.write(
+    cleaned = group.write(
         CLEANED, store.read(CLEANED).join(affected, "customer_id", "left_anti").unionByName(cleaned_touched)
     )
     feats_touched = customer_features(cleaned.join(affected, "customer_id", "left_semi"), cfg)
-    store.write(
+    group.write(
         FEATURES, store.read(FEATURES).join(affected, "customer_id", "left_anti").unionByName(feats_touched)
     )
-    _record(store, files)
+    group.write(CLEAN_FILES, files)
+    group.commit()
 
 
 def _over_lines(sql: str, lines_sql: str) -> str:

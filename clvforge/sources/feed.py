@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from clvforge.schemas import DECLARED_TYPES, struct_from_fields
 
 # One CSV field: fully quoted with doubled inner quotes, or unquoted without quotes or commas.
-CSV_FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
+# Possessive, so that a long field does not deepen the stack.
+CSV_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 # A signed integer, and a plain decimal number with optional minus sign and fraction.
 INTEGER_TEXT = "^-?[0-9]+$"
 DECIMAL_TEXT = "^-?[0-9]+([.][0-9]+)?$"
@@ -174,7 +175,7 @@ def declared_schemas(specs: DataFrame) -> dict[str, T.StructType]:
 
 
 def _feed_sql() -> dict[str, str]:
-    f = CSV_FIELD
+    f = '(?:"(?:[^"]|"")*"|[^",]*)'
     groups = ",".join(f"({f})" for _ in range(8))
     names = ", ".join(f"'f{i}'" for i in range(1, 9))
 

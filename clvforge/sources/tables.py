@@ -65,6 +65,24 @@ def new_version_name() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+class GroupWrite:
+    """Tables written under one version folder, which counts only once ``commit`` has marked it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write one table of ``<group>/<name>`` and return its rows, which others cannot see yet."""
+        path = f"{self.path}/{name.rpartition('/')[2]}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def commit(self) -> None:
+        fs, marker = hadoop_fs(self.spark, f"{self.path}/{SUCCESS_MARKER}")
+        fs.create(marker, False).close()
+
+
 class TableStore:
     """Named derived tables under one root folder, replaced atomically on each write."""
 
@@ -103,10 +121,18 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.read(name)
+        # This writer's own rows, even if another one has written since.
+        return self.spark.read.parquet(path)
+
+    def start_group(self, group: str) -> "GroupWrite":
+        """Begin a new version of several tables that readers switch to together."""
+        return GroupWrite(self.spark, f"{self.table_dir(group)}/{new_version_name()}")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.latest_path(name))
+        """The newest committed rows of a table, or of ``<group>/<table>``."""
+        group, _, member = name.partition("/")
+        path = self.latest_path(group)
+        return self.spark.read.parquet(f"{path}/{member}" if member else path)
 
     def create_empty(self, name: str, schema: T.StructType) -> DataFrame:
         return self.write(name, self.spark.createDataFrame([], schema))

@@ -24,6 +24,8 @@ DAY_STATE = T.StructType(
         T.StructField("qty", T.LongType()),
     ]
 )
+# By default a stream skips files a week older than the newest one.
+ANY_AGE = "36500d"
 PREFIX_STATE = T.StructType(
     [
         T.StructField("customer_id", T.StringType()),
@@ -34,7 +36,8 @@ PREFIX_STATE = T.StructType(
 
 
 def _lines_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int) -> DataFrame:
-    return spark.readStream.schema(INVOICE_LINES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    stream = spark.readStream.schema(INVOICE_LINES).option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.option("maxFileAge", ANY_AGE).parquet(source_dir)
 
 
 def _run(agg: DataFrame, log: ChangeLog, checkpoint_dir: str, available_now: bool, snapshot=None,

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from clvforge.schemas import INVOICE_FEED
 from clvforge.sources.feed_ledger import FeedLedger
+from clvforge.streaming.customer_days import ANY_AGE
 
 
 def run_feed_stream(
@@ -32,6 +33,7 @@ def run_feed_stream(
     stream = (
         spark.readStream.schema(INVOICE_FEED)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .parquet(source_dir)
     )
 
