@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clvforge.llm.common import stored
 from clvforge.llm.links import components, join_labels
 
-#: Centroids are fitted on at most so many vectors; every vector is then assigned.
+#: Centroids are fitted on about so many vectors; every vector is then assigned.
 SAMPLE = 20_000
 MAX_CELLS = 4096
 #: Cells in which a vector is shown.
@@ -85,7 +85,9 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
 def _compare(distinct: DataFrame, least: float) -> DataFrame:
     """Links a, b that join near vectors, and per vector, with a = b, the rows n that it is near to."""
     total = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toPandas()
+    # About SAMPLE rows by a hash of their id, so that no task sends more than its share.
+    chosen = F.pmod(F.xxhash64("id"), F.lit(max(total, 1))) < SAMPLE
+    sample = distinct.filter(chosen).select("vector").toPandas()
     cells = int(np.clip(np.sqrt(total), 1, MAX_CELLS))
     centroids = fit_centroids(unit_vectors(sample["vector"]), cells)
     shown = min(SHOWN, len(centroids))

@@ -82,7 +82,13 @@ class Vocabulary:
 
     @staticmethod
     def of(counts: DataFrame) -> "Vocabulary":
-        top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_EVERYWHERE).toPandas()
+        # Words by the size of their count, a few hundred rows, say from which size on they all fit.
+        size = F.floor(F.log2("n") * 8)
+        sizes = counts.groupBy(size.alias("size")).count().toPandas().sort_values("size", ascending=False)
+        fitting = sizes["size"][sizes["count"].cumsum() <= KNOWN_EVERYWHERE]
+        least = int(fitting.min()) if len(fitting) else None
+        top = counts.filter(size >= least if least is not None else F.lit(False)).toPandas()
+        top = top.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
         own = [bytes(w) for w in top["word"].iloc[:OWN_SYMBOLS]]
         totals = counts.groupBy(_shared_symbol(F.col("word")).alias("s")).agg(F.sum("n").alias("n"), F.count("n").alias("v"))
         total, distinct = np.zeros(SYMBOLS, np.int64), np.zeros(SYMBOLS, np.int64)
