@@ -3,10 +3,9 @@
 BG/NBD (Fader, Hardie and Lee, 2005) sees a customer only through
 (x, t_x, T) = (frequency_btyd, recency, T) in whole days. Each of these is
 bounded by the length L of the observation window, so the histogram of
-distinct triples has at most (L + 1)^3 rows however many customers there
-are; Spark builds it and the four parameters are fitted on it. Should it
-still be too large to collect, the fit runs BFGS with each step's value and
-analytic gradient computed as one distributed pass over the histogram.
+distinct triples has at most L^3 / 6 rows however many customers there are
+(x <= t_x <= T <= L; 2.6 million for 250 days). Spark builds it, and the four
+parameters are fitted on it.
 
 Gamma-gamma (Fader, Hardie and Lee, 2005, "RFM and CLV") has a continuous
 mean spend per customer, so its likelihood cannot be reduced to a bounded
@@ -33,8 +32,6 @@ from pyspark.sql import functions as F
 
 from clvforge.modeling.special import betaln, digamma, hyp2f1, lgamma, minimize, newton_maximize, trigamma
 
-# Bound on the histogram of (x, t_x, T) pulled to the driver; the calendar bounds it.
-MAX_HISTOGRAM_ROWS = 5_000_000
 HORIZON_DAYS = 126
 LOG_BOUND = 16.0
 
@@ -70,14 +67,9 @@ def bgnbd_inputs(feats: DataFrame) -> DataFrame:
     ).filter(F.col("x").isNotNull() & F.col("t_x").isNotNull() & F.col("T").isNotNull())
 
 
-def bgnbd_histogram_df(feats: DataFrame) -> DataFrame:
-    return bgnbd_inputs(feats).groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).alias("n"))
-
-
-def bgnbd_histogram(feats: DataFrame, limit: int = MAX_HISTOGRAM_ROWS) -> pd.DataFrame | None:
-    """Counts of customers per distinct (x, t_x, T), or None when there are more than ``limit``."""
-    rows = bgnbd_histogram_df(feats).limit(limit + 1).toPandas()
-    return None if len(rows) > limit else rows
+def bgnbd_histogram(feats: DataFrame) -> pd.DataFrame:
+    """Counts of customers per distinct (x, t_x, T); the length of the calendar bounds its rows."""
+    return bgnbd_inputs(feats).groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).alias("n")).toPandas()
 
 
 def bgnbd_log_likelihood(r, alpha, a, b, x, t_x, T) -> np.ndarray:
@@ -90,97 +82,9 @@ def bgnbd_log_likelihood(r, alpha, a, b, x, t_x, T) -> np.ndarray:
     return base + np.where(x > 0, np.logaddexp(a2, a3), a2)
 
 
-def bgnbd_terms(r, alpha, a, b, x, t_x, T):
-    """Per-customer ln L of BG/NBD and its gradient in (r, alpha, a, b)."""
-    x = np.asarray(x, float)
-    t_x = np.asarray(t_x, float)
-    T = np.asarray(T, float)
-    xs = np.maximum(x, 1.0)
-    a2 = betaln(a, b + x) - betaln(a, b) - (r + x) * np.log(alpha + T)
-    a3 = betaln(a + 1, b + xs - 1) - betaln(a, b) - (r + x) * np.log(alpha + t_x)
-    a3 = np.where(x > 0, a3, -np.inf)
-    top = np.maximum(a2, a3)
-    w2 = np.exp(a2 - top)
-    w3 = np.exp(a3 - top)
-    tot = w2 + w3
-    w2, w3 = w2 / tot, w3 / tot
-    ll = lgamma(r + x) - lgamma(r) + r * math.log(alpha) + top + np.log(tot)
-    dab = digamma(a + b)
-    dabx = digamma(a + b + x)
-    g_r = digamma(r + x) - digamma(r) + math.log(alpha) - w2 * np.log(alpha + T) - w3 * np.log(alpha + t_x)
-    g_alpha = r / alpha - w2 * (r + x) / (alpha + T) - w3 * (r + x) / (alpha + t_x)
-    g_a = w2 * (dab - dabx) + w3 * (digamma(a + 1) - digamma(a) + dab - dabx)
-    g_b = w2 * (digamma(b + x) - dabx - digamma(b) + dab) + w3 * (digamma(b + xs - 1) - dabx - digamma(b) + dab)
-    return ll, np.stack([g_r, g_alpha, g_a, g_b])
-
-
-def _fit_bgnbd_distributed(hist: DataFrame, max_iter: int = 200) -> BgNbdParams:
-    """BFGS in log-parameters; each step's value and gradient is one Spark pass over the histogram."""
-    hist = hist.persist()
-    try:
-        total = float(hist.agg(F.sum("n")).first()[0])
-
-        def value_grad(theta):
-            if np.any(np.abs(theta) > LOG_BOUND):
-                return math.inf, np.zeros(4)
-            params = [float(v) for v in np.exp(theta)]
-
-            def partial_sums(batches):
-                for pdf in batches:
-                    ll, g = bgnbd_terms(*params, pdf["x"], pdf["t_x"], pdf["T"])
-                    w = pdf["n"].to_numpy(float)
-                    yield pd.DataFrame([[float(np.dot(w, ll))] + [float(np.dot(w, gi)) for gi in g]],
-                                       columns=["ll", "g_r", "g_alpha", "g_a", "g_b"])
-
-            row = (
-                hist.mapInPandas(partial_sums, "ll double, g_r double, g_alpha double, g_a double, g_b double")
-                .agg(*[F.sum(c).alias(c) for c in ("ll", "g_r", "g_alpha", "g_a", "g_b")])
-                .first()
-            )
-            grad = np.array([row["g_r"], row["g_alpha"], row["g_a"], row["g_b"]]) * np.exp(theta)
-            value = -row["ll"] / total
-            return (value, -grad / total) if math.isfinite(value) else (math.inf, np.zeros(4))
-
-        theta = np.log([1.0, max(1.0, float(hist.agg((F.sum(F.col("T") * F.col("n")))).first()[0]) / total), 1.0, 1.0])
-        f, g = value_grad(theta)
-        h_inv = np.eye(4)
-        for _ in range(max_iter):
-            step = -h_inv @ g
-            t = 1.0
-            while True:
-                cand = theta + t * step
-                cf, cg = value_grad(cand)
-                if cf <= f + 1e-4 * t * float(g @ step) or t < 1e-10:
-                    break
-                t *= 0.5
-            if not math.isfinite(cf) or cf > f:
-                break
-            s_vec, y_vec = cand - theta, cg - g
-            theta, done = cand, abs(f - cf) <= 1e-14 * max(1.0, abs(f))
-            f, g = cf, cg
-            if done or np.max(np.abs(g)) < 1e-10:
-                break
-            sy = float(s_vec @ y_vec)
-            if sy > 1e-18:
-                rho = 1.0 / sy
-                eye = np.eye(4)
-                h_inv = (eye - rho * np.outer(s_vec, y_vec)) @ h_inv @ (eye - rho * np.outer(y_vec, s_vec)) + rho * np.outer(s_vec, s_vec)
-        r, alpha, a, b = (float(v) for v in np.exp(theta))
-        return BgNbdParams(r, alpha, a, b, -f * total, int(total))
-    finally:
-        hist.unpersist()
-
-
-def fit_bgnbd(feats: DataFrame, max_driver_rows: int = MAX_HISTOGRAM_ROWS) -> BgNbdParams:
-    """Maximum-likelihood BG/NBD parameters.
-
-    The histogram of (x, t_x, T) is fitted on the driver when it has at most
-    ``max_driver_rows`` rows (always, for windows up to a few years);
-    otherwise each optimisation step is a distributed pass over it.
-    """
-    hist = bgnbd_histogram(feats, max_driver_rows)
-    if hist is None:
-        return _fit_bgnbd_distributed(bgnbd_histogram_df(feats))
+def fit_bgnbd(feats: DataFrame) -> BgNbdParams:
+    """Maximum-likelihood BG/NBD parameters, fitted on the histogram of (x, t_x, T)."""
+    hist = bgnbd_histogram(feats)
     x, t_x, T, w = (hist[c].to_numpy(float) for c in ("x", "t_x", "T", "n"))
     total = float(w.sum())
     if total == 0:
@@ -253,9 +157,7 @@ def _gg_x_part(p, q, xs, cx, n):
 def fit_gamma_gamma(feats: DataFrame, batch: int = 32, log_tol: float = 1e-3, max_rounds: int = 40) -> GammaGammaParams:
     data = gamma_gamma_inputs(feats).select("x", "m").persist()
     try:
-        per_x = data.groupBy("x").agg(F.count(F.lit(1)).alias("c")).limit(MAX_HISTOGRAM_ROWS + 1).toPandas()
-        if len(per_x) > MAX_HISTOGRAM_ROWS:
-            raise ValueError("more distinct repeat counts than the calendar allows")
+        per_x = data.groupBy("x").agg(F.count(F.lit(1)).alias("c")).toPandas()  # one row per number of days
         xs, cx = per_x["x"].to_numpy(float), per_x["c"].to_numpy(float)
         n = float(cx.sum())
         if n == 0:

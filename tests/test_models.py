@@ -158,24 +158,22 @@ def test_cross_validated_selection_chooses_lowest_cv_error(planted):
     assert [(r.model, r.params, r.cv_rmse) for r in again] == [(r.model, r.params, r.cv_rmse) for r in out]
 
 
-def test_distributed_bgnbd_fit_agrees_with_driver_fit(feature_rows):
-    local = btyd.fit_bgnbd(feature_rows)
-    spread = btyd.fit_bgnbd(feature_rows, max_driver_rows=1)
-    assert spread.log_likelihood == pytest.approx(local.log_likelihood, rel=1e-8)
-    for name in ("r", "alpha", "a", "b"):
-        assert getattr(spread, name) == pytest.approx(getattr(local, name), rel=1e-2)
-
-
-def test_bgnbd_gradient_matches_differences():
-    x, tx, T = np.array([0.0, 1, 3, 7]), np.array([0.0, 10, 40, 90]), np.array([50.0, 60, 100, 120])
-    p = np.array([0.9, 40.0, 1.3, 4.0])
-    _, g = btyd.bgnbd_terms(*p, x, tx, T)
-    for i in range(4):
-        h = np.zeros(4)
-        h[i] = 1e-6 * p[i]
-        up = btyd.bgnbd_log_likelihood(*(p + h), x, tx, T)
-        down = btyd.bgnbd_log_likelihood(*(p - h), x, tx, T)
-        assert np.allclose(g[i], (up - down) / (2 * h[i]), rtol=1e-5, atol=1e-8)
+def test_boosting_learns_from_every_training_fold(planted):
+    """The first tree's root predicts the mean label, which must be that of all training customers."""
+    train = planted.filter("fold != 0")
+    one_leaf = reg.TrainingOptions(boosted_iters=1, boosted_depth=0)
+    for fold in (1, 2, 3, 4):
+        raised = planted.withColumn("label", F.when(F.col("fold") == fold, F.col("label") + 1000).otherwise(F.col("label")))
+        mean = raised.filter("fold != 0").agg(F.avg("label")).first()[0]
+        assert reg.holdout_predictions(reg.fit("boosted", raised, one_leaf), raised).first().prediction == pytest.approx(mean)
+    assert train.select("fold").distinct().count() == 4
+
+
+def test_training_without_holdout_customers(planted):
+    result = reg.train_and_choose(planted.filter("fold != 0"))
+    rows = result.report.collect()
+    assert result.chosen == "linear" and [r.model for r in rows if r.chosen] == ["linear"]
+    assert all(r.holdout_rmse is None for r in rows)
 
 
 def test_fingerprint_ignores_order_and_sees_changes(planted):
