@@ -22,6 +22,7 @@ JOB_MODULES = [
     "clvforge.plans.btyd_jobs",
     "clvforge.plans.incremental_jobs",
     "clvforge.plans.end_to_end",
+    "clvforge.plans.named_tables",
 ]
 
 

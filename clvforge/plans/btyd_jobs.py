@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clvforge.config import DEFAULT_CONFIG
 from clvforge.modeling import btyd
 from clvforge.plans.pipeline import refresh_clean_and_features
 from clvforge.sources.tables import TableStore, read_table
@@ -61,3 +65,20 @@ def btyd_lifetime_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = _features(spark, tables_dir)
     return btyd.lifetime_value(feats, btyd.fit_bgnbd(feats), btyd.fit_gamma_gamma(feats))
 
+
+def btyd_holdout_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat purchases expected after the cutoff beside those made, per number of earlier ones."""
+    lines = read_table(spark, tables_dir, "invoice_lines")
+    cleaned, feats = refresh_clean_and_features(lines, TableStore.for_session(spark))
+    cutoff = DEFAULT_CONFIG.cutoff_date
+    last = cutoff + dt.timedelta(days=btyd.HORIZON_DAYS)
+    # The cleaned table has one row per customer and day.
+    made = cleaned.filter((F.col("order_date") > F.lit(cutoff)) & (F.col("order_date") <= F.lit(last)))
+    made = made.groupBy("customer_id").agg(F.count("order_date").alias("made"))
+    expected = btyd.expected_purchases(feats, btyd.fit_bgnbd(feats))
+    rows = feats.select("customer_id", "frequency_btyd").join(made, "customer_id", "left").join(expected, "customer_id", "left")
+    return rows.groupBy("frequency_btyd").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg(F.coalesce("made", F.lit(0))).alias("mean_actual"),
+        F.avg("expected_purchases").alias("mean_expected"),
+    )

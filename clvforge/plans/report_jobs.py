@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clvforge.config import settings_from_table
-from clvforge.operators import reports
+from clvforge.operators import reports, segments
+from clvforge.operators.cleaning import daily_orders
 from clvforge.plans import settings as per_setting
-from clvforge.plans.pipeline import invoice_features
-from clvforge.sources.tables import read_table
+from clvforge.plans.pipeline import invoice_features, refresh_clean_and_features
+from clvforge.sources.tables import TableStore, read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,3 +58,14 @@ def clean_orders_per_setting_job(spark: SparkSession, tables_dir: str) -> DataFr
 def clip_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows each cap clips, per stored parameter set."""
     return per_setting.clip_counts(_lines(spark, tables_dir), _settings(spark, tables_dir))
+
+
+def rfm_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature customers scored by fifths of recency, orders and spend, with the size of each segment."""
+    _, feats = refresh_clean_and_features(_lines(spark, tables_dir), TableStore.for_session(spark))
+    return segments.rfm_segments(feats)
+
+
+def cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and spend of each monthly cohort of new customers in every later month."""
+    return segments.cohort_retention(daily_orders(_lines(spark, tables_dir)))

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from clvforge.modeling import regression
-from clvforge.operators import cleaning, features, reports
+from clvforge.modeling import drift, regression
+from clvforge.operators import cleaning, features, reports, segments
 from clvforge.plans import batch_jobs, feed_jobs, model_jobs, report_jobs
 from clvforge.plans import incremental, incremental_jobs
 from clvforge.plans import settings as per_setting
@@ -36,6 +36,9 @@ CASES = {
     "invoice_features": (batch_jobs.invoice_features_job, INVOICE_FEATURES_SQL),
     "repeated_line_report": (report_jobs.repeated_line_report_job, reports.REPEATED_LINE_REPORT_SQL),
     "clean_stage_counts": (report_jobs.clean_stage_counts_job, reports.CLEAN_STAGE_COUNTS_SQL),
+    "rfm_segments": (report_jobs.rfm_segments_job, segments.RFM_SEGMENTS_SQL),
+    "cohort_retention": (report_jobs.cohort_retention_job, segments.COHORT_RETENTION_SQL),
+    "scoring_drift": (model_jobs.scoring_drift_job, drift.SCORING_DRIFT_SQL),
     "training_frame": (model_jobs.training_frame_job, regression.TRAINING_FRAME_SQL),
     "baseline_errors": (model_jobs.baseline_errors_job, regression.BASELINE_ERRORS_SQL),
     "validate_invoice_feed": (feed_jobs.validate_invoice_feed_job, feed.VALIDATE_INVOICE_FEED_SQL),

@@ -86,7 +86,7 @@ def test_bad_date_on_an_anonymous_line_fails(spark):
 def test_predictions_keep_ids_as_they_are(spark):
     ids = ["10000488 ", " 7", "", None, 'a"b,c']
     path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/out"
-    csv_io.write_predictions(spark.createDataFrame([(i, 1.5) for i in ids], "customer_id string, predicted_monetary double"), path)
+    csv_io.write_csv(spark.createDataFrame([(i, 1.5) for i in ids], "customer_id string, predicted_monetary double"), path)
     assert {r[0] for r in csv_io.read_predictions(spark, path).collect()} == set(ids)
 
 

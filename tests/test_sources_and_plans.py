@@ -9,7 +9,7 @@ from clvforge.operators.cleaning import clean_orders
 from clvforge.operators.features import customer_features
 from clvforge.plans.pipeline import invoice_features
 from clvforge.schemas import INVOICE_LINES, PREDICTIONS, SCORING_INPUT
-from clvforge.sources.csv_io import load_csv, load_scoring_input, read_predictions, write_predictions
+from clvforge.sources.csv_io import load_csv, load_scoring_input, read_predictions, write_csv
 from clvforge.sources.tables import read_table
 
 
@@ -46,10 +46,10 @@ def test_scoring_input_and_predictions_round_trip(spark, sf001):
     )
     preds = spark.createDataFrame([("a", 1.5), ("b", None), ("c", 1e-17)], PREDICTIONS)
     out = os.path.join(_scratch(), "predictions")
-    write_predictions(preds, out)
+    write_csv(preds, out)
     assert sorted(map(tuple, read_predictions(spark, out).collect()), key=str) == sorted(map(tuple, preds.collect()), key=str)
     with pytest.raises(Exception):
-        write_predictions(preds, out)
+        write_csv(preds, out)
 
 
 def _plan(df) -> str:
