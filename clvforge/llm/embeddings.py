@@ -1,11 +1,12 @@
-"""Near-duplicate vectors: spherical k-means cells, and cosine products within them.
-
-Each vector belongs to the cell of its nearest centroid and is shown in its
-next nearest cells too. The owners of a cell are compared with all vectors
-shown there, in blocks of bounded size, so a crowded cell becomes many tasks.
-For a link to be missed, the partner must be shown in none of the owner's cell;
-the tests measure how rare that is at the threshold itself. Exact copies are
-compared once, whatever their number.
+"""Near-duplicate vectors: spherical k-means cells, and cosine products between them.
+
+Each vector belongs to the cell of its nearest centroid, and cells are stored as
+blocks of bounded size, so a crowded cell becomes many blocks. Two blocks are
+compared unless the planes between their cells rule out every link: a vector
+that is farther from the plane than the angle of a link has no partner beyond
+it. No link is lost by that. Where vectors have no clusters, little is ruled out
+and the work grows with the square of their number. Exact copies are compared
+once, whatever their number.
 """
 
 from __future__ import annotations
@@ -23,10 +24,12 @@ from clvforge.llm.links import components, join_labels
 #: Centroids are fitted on about so many vectors; every vector is then assigned.
 SAMPLE = 20_000
 MAX_CELLS = 4096
-#: Cells in which a vector is shown.
-SHOWN = 24
-#: Owners and shown vectors that one task compares.
-OWNERS, OTHERS = 2048, 8192
+#: Vectors that a cell has on average, as long as there are fewer than MAX_CELLS.
+CELL_ROWS = 1024
+#: Vectors in a block, about.
+BLOCK_ROWS = 2048
+#: Files of blocks; every pair of them is a task.
+MAX_FILES = 256
 
 
 def fit_centroids(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
@@ -41,8 +44,8 @@ def fit_centroids(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.ndarra
     return centroids
 
 
-def unit_vectors(column: pd.Series) -> np.ndarray:
-    rows = np.stack(column.to_numpy()).astype(np.float64)
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    rows = np.stack(vectors).astype(np.float64)
     rows /= np.abs(rows).max(axis=1, keepdims=True)  # so that squares neither vanish nor overflow
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -82,66 +85,86 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     )
 
 
+def may_link(vectors: np.ndarray, own: np.ndarray, others: np.ndarray, least: float) -> np.ndarray:
+    """Whether each unit vector of the cell ``own`` can have a link into the cells of the centroids ``others``."""
+    sine = np.sqrt(1 - least**2) if least > 0 else 1.0
+    beyond = (vectors @ own)[:, None] - vectors @ others.T
+    return beyond <= sine * np.linalg.norm(others - own, axis=1) + 1e-9  # more than products are rounded by
+
+
+def near_in_blocks(left: tuple, right: tuple | None, least: float) -> pd.DataFrame:
+    """Links between two blocks of ids, copies and unit vectors, or within one: a, b and n as in ``_compare``."""
+    ids, copies, vectors = left
+    other_ids, other_copies, others = right or left
+    count, other_count = np.zeros(len(ids), np.int64), np.zeros(len(other_ids), np.int64)
+    joined = np.concatenate([ids, other_ids]) if right else ids
+    labels, shift = np.arange(len(joined)), len(ids) if right else 0
+    for at in range(0, len(ids), 256):
+        near = vectors[at : at + 256] @ others.T >= least
+        if right is None:  # a vector is near itself, whatever rounding says
+            near[np.arange(len(near)), np.arange(at, at + len(near))] = True
+        a, b = np.nonzero(near)
+        if len(a):
+            count += np.bincount(a + at, other_copies[b], len(ids)).astype(np.int64)
+            other_count += np.bincount(b, copies[a + at], len(other_ids)).astype(np.int64)
+            labels = join_labels(labels, a + at, b + shift)
+    apart = labels != np.arange(len(joined))
+    counts = np.concatenate([count, other_count]) if right else count
+    linked = counts > 0
+    a = np.concatenate([joined[linked], joined[apart]])
+    b = np.concatenate([joined[linked], joined[labels[apart]]])
+    return pd.DataFrame({"a": a, "b": b, "n": np.concatenate([counts[linked], np.zeros(apart.sum(), np.int64)])})
+
+
 def _compare(distinct: DataFrame, least: float) -> DataFrame:
     """Links a, b that join near vectors, and per vector, with a = b, the rows n that it is near to."""
     total = distinct.count()
     # About SAMPLE rows by a hash of their id, so that no task sends more than its share.
     chosen = F.pmod(F.xxhash64("id"), F.lit(max(total, 1))) < SAMPLE
     sample = distinct.filter(chosen).select("vector").toPandas()
-    cells = int(np.clip(np.sqrt(total), 1, MAX_CELLS))
-    centroids = fit_centroids(unit_vectors(sample["vector"]), cells)
-    shown = min(SHOWN, len(centroids))
+    cells = int(np.clip(total // CELL_ROWS, 1, MAX_CELLS))
+    centroids = fit_centroids(unit_vectors(sample["vector"].to_numpy()), cells)
+    vector = distinct.schema["vector"].dataType.simpleString()
+    number = np.dtype("<f4" if vector == "array<float>" else "<f8")
 
     def assign(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for at in range(0, len(part), 2048):
                 rows = part.iloc[at : at + 2048]
-                near = unit_vectors(rows["vector"]) @ centroids.T
-                nearest = np.argpartition(-near, shown - 1, axis=1)[:, :shown]
-                own = near.argmax(axis=1)
-                yield rows.assign(cells=list(nearest.astype(np.int32)), own=own.astype(np.int32))
-
-    vector = distinct.schema["vector"].dataType.simpleString()
-    columns = f"vector {vector}, id long, copies long"
-    assigned = stored(distinct.mapInPandas(assign, f"{columns}, cells array<int>, own int"), "assigned-vectors")
-    owners = {r["own"]: r["count"] for r in assigned.groupBy("own").count().collect()}  # a row per cell
-    others = {r["cell"]: r["count"] for r in assigned.select(F.explode("cells").alias("cell")).groupBy("cell").count().collect()}
-    owner_parts = {c: -(-n // OWNERS) for c, n in owners.items()}
-    other_parts = {c: -(-n // OTHERS) for c, n in others.items()}
-
-    def deal(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                own = (unit_vectors(rows["vector"].to_numpy()) @ centroids.T).argmax(axis=1)
+                yield rows.assign(cell=own.astype(np.int32))
+
+    def block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        vectors = np.stack(rows["vector"].to_numpy()).astype(number)
+        reached = may_link(unit_vectors(vectors), centroids[key[0]], centroids, least).any(axis=0)
+        found = (*key, np.flatnonzero(reached), rows["id"].to_numpy("<i8").tobytes(), rows["copies"].to_numpy("<i8").tobytes())
+        return pd.DataFrame([(*found, vectors.tobytes())], columns=["cell", "part", "reached", "ids", "copies", "vectors"])
+
+    assigned = distinct.mapInPandas(assign, f"vector {vector}, id long, copies long, cell int")
+    sizes = assigned.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parts"))  # a row per cell
+    dealt = assigned.join(F.broadcast(sizes), "cell").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).drop("parts")
+    files = int(np.clip(total // (2 * BLOCK_ROWS), 1, MAX_FILES))
+    schema = "cell int, part long, reached array<int>, ids binary, copies binary, vectors binary"
+    blocks = stored(dealt.repartition(files, "cell", "part").groupBy("cell", "part").applyInPandas(block, schema), "vector-blocks")
+
+    def unpacked(cell: int, ids: bytes, copies: bytes, vectors: bytes, other: int) -> tuple:
+        ids, copies = np.frombuffer(ids, "<i8"), np.frombuffer(copies, "<i8")
+        vectors = unit_vectors(np.frombuffer(vectors, number).reshape(len(ids), -1))
+        near = may_link(vectors, centroids[cell], centroids[[other]], least)[:, 0]
+        return ids[near], copies[near], vectors[near]
+
+    def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            row, key = [], []
-            for i, (id_, own, near) in enumerate(zip(part["id"], part["own"], part["cells"], strict=True)):
-                for j in range(other_parts.get(own, 0)):
-                    row.append(i)
-                    key.append((own, id_ % owner_parts[own], j, True))
-                for cell in near:
-                    for j in range(owner_parts.get(cell, 0)):
-                        row.append(i)
-                        key.append((cell, j, id_ % other_parts[cell], False))
-            dealt = part.iloc[row][["id", "copies", "vector"]].reset_index(drop=True)
-            yield pd.concat([dealt, pd.DataFrame(key, columns=["cell", "i", "j", "owner"])], axis=1)
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        own, other = rows[rows["owner"]], rows[~rows["owner"]]
-        if not len(own) or not len(other):
-            return pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
-        left, right = unit_vectors(own["vector"]), unit_vectors(other["vector"])
-        copies, count = other["copies"].to_numpy(), []
-        ids = np.concatenate([own["id"].to_numpy(), other["id"].to_numpy()])
-        labels = np.arange(len(ids))
-        for at in range(0, len(left), 256):
-            near = left[at : at + 256] @ right.T >= least
-            same = own["id"].to_numpy()[at : at + 256, None] == other["id"].to_numpy()[None]
-            near |= same  # a vector is near itself, whatever rounding says
-            count.append(near @ copies)
-            a, b = np.nonzero(near)
-            labels = join_labels(labels, a + at, b + len(left))
-        apart = ids != ids[labels]
-        a = np.concatenate([own["id"].to_numpy(), ids[apart]])
-        b = np.concatenate([own["id"].to_numpy(), ids[labels[apart]]])
-        return pd.DataFrame({"a": a, "b": b, "n": np.concatenate([*count, np.zeros(apart.sum(), np.int64)])})
-
-    dealt = assigned.mapInPandas(deal, f"id long, copies long, vector {vector}, cell int, i int, j int, owner boolean")
-    return dealt.groupBy("cell", "i", "j").applyInPandas(compare, "a long, b long, n long")
+            for cell, ids, copies, vectors, same, cell_2, *others in part.itertuples(index=False, name=None):
+                left = unpacked(cell, ids, copies, vectors, cell_2)
+                yield near_in_blocks(left, None if same else unpacked(cell_2, *others, cell), least)
+
+    left, right = blocks.alias("l"), blocks.alias("r")
+    ordered = F.struct("l.cell", "l.part") <= F.struct("r.cell", "r.part")
+    reached = F.array_contains("l.reached", F.col("r.cell")) & F.array_contains("r.reached", F.col("l.cell"))
+    same = (F.col("l.cell") == F.col("r.cell")) & (F.col("l.part") == F.col("r.part"))
+    columns = ["cell", "ids", "copies", "vectors"]
+    pairs = left.join(right, ordered & reached).select(
+        *[F.col(f"l.{c}") for c in columns], same.alias("same"), *[F.col(f"r.{c}").alias(f"{c}_2") for c in columns]
+    )
+    return pairs.mapInPandas(compare, "a long, b long, n long")

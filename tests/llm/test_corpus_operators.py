@@ -144,6 +144,24 @@ def test_near_vectors(spark):
     assert (got.loc[1000:, "n_links"] == 0).all() and got.loc[1000:, "kept"].all()
 
 
+@pytest.mark.parametrize("groups", [1, 40])
+def test_no_link_between_many_cells_is_lost(spark, monkeypatch, groups):
+    monkeypatch.setattr(embeddings, "CELL_ROWS", 20, raising=False)
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(groups, 16))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    vectors = centres[rng.integers(0, groups, 2400)] + rng.normal(size=(2400, 16)) * 0.08
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas()
+    got = got.set_index("vec_id").sort_index()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    np.fill_diagonal(near, False)
+    assert near.any() and (got["n_links"].to_numpy() == near.sum(axis=1)).all()
+    labels = links.join_labels(np.arange(len(vectors)), *np.nonzero(near))
+    assert (got["component_id"].to_numpy() == labels).all()
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(5)
     letters = {"xa": "abcdefg", "xb": "efghijk", "xc": "klmnoé"}  # languages made up for the test
