@@ -28,3 +28,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def in_fold_zero(id_column: str, folds: int) -> Column:
     """Whether crc32 of the id as text leaves remainder 0; such rows are held out of training."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % folds == 0, F.lit(False))
+
+
+def with_row_ids(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with a ``row_id`` that no two rows share, is never null and goes up with the id.
+
+    It is the id itself if that is unique and never null. If not, the sorted rows
+    are numbered, those without an id last, and stored so that the numbers stay.
+    """
+    unclear = docs.groupBy(id_column).count().filter(F.col(id_column).isNull() | (F.col("count") > 1))
+    if unclear.isEmpty():
+        return docs.withColumn("row_id", F.col(id_column).cast("long"))
+    # The text's hash divides many rows of one id among the tasks that sort.
+    ordered = docs.orderBy(F.col(id_column).asc_nulls_last(), F.xxhash64(text_column))
+    return stored(ordered.withColumn("row_id", F.monotonically_increasing_id()), "numbered-rows")

@@ -65,9 +65,9 @@ def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """Every row of ``docs`` with keep_id, group_size, kept and text_sha256.
 
     Texts are equal when they are identical after A-Z are put in lower case;
-    null counts as empty. Of equal texts the row with the largest id is kept,
-    so ids should be unique and not null. Existing columns with the names of the
-    four new ones are replaced. An empty table gives an empty table.
+    null counts as empty. Of equal texts exactly one row is kept, one with the
+    largest id; rows without an id come last. Existing columns with the names of
+    the four new ones are replaced. An empty table gives an empty table.
     """
     docs = docs.drop(*RESULT_COLUMNS)
     digest = F.sha2(normalized(F.col(text_column)).cast("binary"), 256)
@@ -84,9 +84,13 @@ def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     single = tested.filter(~F.col("repeated")).select(
         "row.*", id_.alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
     )
-    maybe = tested.filter("repeated").select("row", "text_sha256")
-    groups = maybe.groupBy("text_sha256").agg(F.max(id_).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Rows may share an id, so each gets a number; stored, it is the same in both uses.
+    maybe = tested.filter("repeated").select("row", "text_sha256", F.monotonically_increasing_id().alias("number"))
+    maybe = stored(maybe, "possible-copies")
+    groups = maybe.groupBy("text_sha256").agg(
+        F.max(F.struct(id_.alias("id"), "number")).alias("keep"), F.count(F.lit(1)).alias("group_size")
+    )
     grouped = maybe.join(groups, "text_sha256").select(
-        "row.*", "keep_id", "group_size", id_.eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
+        "row.*", F.col("keep.id").alias("keep_id"), "group_size", (F.col("number") == F.col("keep.number")).alias("kept"), "text_sha256"
     )
     return single.unionByName(grouped)

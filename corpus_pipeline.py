@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes ``(spark, docs, tables_dir)`` and works on all that the stage
-before it kept. All but the last return the columns of ``docs``.
+before it kept. All but the last return the columns of ``docs``. Ids may be null
+or repeated: rows are told apart by a number of their own.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clvforge.llm import exact, packing, passages, quality, simhash
-from clvforge.llm.common import stored
+from clvforge.llm.common import stored, with_row_ids
 from clvforge.llm.jobs import BYTE_VOCABULARY, END_ID, vocabulary_path
 from clvforge.sources.tables import read_table
 
@@ -22,15 +23,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the newest of all documents with equal texts."""
+    """Keep the newest of all documents with equal texts, and one row of it if it was loaded twice."""
     return exact.mark_duplicates(docs).filter("kept").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of every group of near copies."""
-    groups = simhash.near_duplicate_groups(docs, words=4, radius=4)
-    dropped = groups.filter("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_ids(docs)
+    groups = simhash.near_duplicate_groups(rows, words=4, radius=4, id_column="row_id")
+    dropped = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("row_id"))
+    return rows.join(dropped, "row_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,9 +40,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Characters that a cut splits go too. Documents stay even if no text is left.
     """
-    kept = passages.without_repeats(docs).select("doc_id", F.col("kept_text").alias("text"))
+    rows = with_row_ids(docs)
+    kept = passages.without_repeats(rows, id_column="row_id").select(F.col("doc_id").alias("row_id"), F.col("kept_text").alias("text"))
     others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    cut = docs.select(others).join(kept, "doc_id")
+    cut = rows.select("row_id", *others).join(kept, "row_id")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast("long"))
     return cut.select(docs.columns)
@@ -48,7 +51,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the tokenised documents into sequences of 1024 tokens."""
-    return packing.pack_documents(docs, vocabulary_path(BYTE_VOCABULARY), END_ID)
+    rows = with_row_ids(docs)
+    packed = packing.pack_documents(rows.select(F.col("row_id").alias("doc_id"), "text"), vocabulary_path(BYTE_VOCABULARY), END_ID)
+    ids = rows.select("row_id", "doc_id")
+    return packed.withColumnRenamed("doc_id", "row_id").join(ids, "row_id").select(packed.columns)
 
 
 STAGES = [
