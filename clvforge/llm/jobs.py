@@ -6,14 +6,16 @@ import os
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clvforge.llm import bpe, embeddings, exact, frames, hmm, language, packing, passages, quality, simhash
+from clvforge.llm import bpe, embeddings, exact, fertility, frames, hmm, language, packing, passages, periodic, quality, simhash
 from clvforge.llm.common import in_fold_zero
 from clvforge.llm.tokens import word_ids
 from clvforge.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: The id that ends a document.
 END_ID = 2
 
@@ -83,3 +85,26 @@ def language_model_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove all bytes of passages that stand earlier in the corpus, and digest what is left."""
     return passages.without_repeats(read_table(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def text_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every document by its repeated words and by how well a tokeniser's vocabulary fits it."""
+    return fertility.judge_texts(read_table(spark, tables_dir, "documents"), vocabulary_path(PIECE_VOCABULARY))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and digests of all its runs and of the text without repeats."""
+    found = periodic.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), -r["start"], -r["period"])))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    rows = found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.col3")).alias("period"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed_text"), 256).alias("collapsed_sha256"),
+    )
+    exponent = F.floor(1000 * F.col("length") / F.col("period")).alias("exponent_milli")
+    return rows.select("doc_id", "n_runs", "start", "length", "period", exponent, "runs_sha256", "collapsed_sha256")
