@@ -11,6 +11,7 @@ decision, not this library's.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 SUCCESS_MARKER = "_SUCCESS"
+# Lists where each part of a version's tables is stored.
+PARTS_FILE = "_parts.json"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,24 +68,75 @@ def new_version_name() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = hadoop_fs(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    fs, p = hadoop_fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
+
+
 class GroupWrite:
-    """Tables written under one version folder, which counts only once ``commit`` has marked it."""
+    """Tables written under one version folder, which counts only once ``commit`` has marked it.
+
+    A table may be kept in parts. A version then holds only the parts that it
+    replaces, and its list of parts points at earlier versions for all others.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, tables: dict | None = None):
         self.spark = spark
         self.path = path
+        self.tables = {name: dict(t, parts=dict(t["parts"])) for name, t in (tables or {}).items()}
+
+    def write(self, name: str, df: DataFrame, parts: list[str] | None = None) -> DataFrame:
+        """Write one table of ``<group>/<name>`` and return its rows, which others cannot see yet.
+
+        With ``parts``, ``df`` has a text column ``part`` and replaces just these
+        parts of the table; only the rows written now are returned.
+        """
+        member = name.rpartition("/")[2]
+        path = f"{self.path}/{member}"
+        if parts is None:
+            df.write.mode("errorifexists").parquet(path)
+            return self.spark.read.parquet(path)
+        df.write.mode("errorifexists").partitionBy("part").parquet(path)
+        schema = df.drop("part").schema
+        table = self.tables.setdefault(member, {"parts": {}})
+        table["schema"] = schema.jsonValue()
+        written = {d.removeprefix("part="): f"{path}/{d}" for d in list_dirs(self.spark, path) if d.startswith("part=")}
+        for part in parts:
+            table["parts"].pop(part, None)  # a part without rows has no folder
+        table["parts"].update(written)
+        return read_parts(self.spark, table, list(written))
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write one table of ``<group>/<name>`` and return its rows, which others cannot see yet."""
-        path = f"{self.path}/{name.rpartition('/')[2]}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+    def read(self, name: str) -> DataFrame:
+        """A table in parts as it will be once this version is committed."""
+        return read_parts(self.spark, self.tables[name.rpartition("/")[2]])
 
     def commit(self) -> None:
+        if self.tables:
+            write_text(self.spark, f"{self.path}/{PARTS_FILE}", json.dumps(self.tables))
         fs, marker = hadoop_fs(self.spark, f"{self.path}/{SUCCESS_MARKER}")
         fs.create(marker, False).close()
 
 
+def read_parts(spark: SparkSession, table: dict, parts: list[str] | None = None) -> DataFrame:
+    """The rows of some or all parts of a table in a version's list of parts."""
+    schema = T.StructType.fromJson(table["schema"])
+    paths = [path for part, path in sorted(table["parts"].items()) if parts is None or part in set(parts)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 class TableStore:
     """Named derived tables under one root folder, replaced atomically on each write."""
 
@@ -124,14 +178,24 @@ class TableStore:
         # This writer's own rows, even if another one has written since.
         return self.spark.read.parquet(path)
 
-    def start_group(self, group: str) -> "GroupWrite":
-        """Begin a new version of several tables that readers switch to together."""
-        return GroupWrite(self.spark, f"{self.table_dir(group)}/{new_version_name()}")
+    def start_group(self, group: str, keep_parts: bool = False) -> "GroupWrite":
+        """Begin a new version of several tables that readers switch to together.
 
-    def read(self, name: str) -> DataFrame:
-        """The newest committed rows of a table, or of ``<group>/<table>``."""
+        With ``keep_parts`` it starts with all parts of the newest version.
+        """
+        tables = self.parted_tables(group) if keep_parts and self.exists(group) else None
+        return GroupWrite(self.spark, f"{self.table_dir(group)}/{new_version_name()}", tables)
+
+    def parted_tables(self, group: str) -> dict:
+        """The tables of a group's newest version that are kept in parts, with where each part is stored."""
+        return json.loads(read_text(self.spark, f"{self.latest_path(group)}/{PARTS_FILE}") or "{}")
+
+    def read(self, name: str, parts: list[str] | None = None) -> DataFrame:
+        """The newest committed rows of a table, or of ``<group>/<table>``, or of some of its parts."""
         group, _, member = name.partition("/")
         path = self.latest_path(group)
+        if member and (table := self.parted_tables(group).get(member)):
+            return read_parts(self.spark, table, parts)
         return self.spark.read.parquet(f"{path}/{member}" if member else path)
 
     def create_empty(self, name: str, schema: T.StructType) -> DataFrame:
