@@ -11,7 +11,7 @@ first day's spend comes from ``min_by`` over the day rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clvforge.config import DEFAULT_CONFIG, ClvConfig
@@ -100,6 +100,11 @@ def customer_measures(days: DataFrame, cfg: ClvConfig = DEFAULT_CONFIG) -> DataF
         F.sum(when_obs("low_cnt")).alias("low_cnt"),
         F.sum("value_sum").alias("target_sum"),
     )
+    return measures_at(agg, F.lit(cfg.cutoff_date))
+
+
+def measures_at(sums: DataFrame, cutoff: Column, *keep: str) -> DataFrame:
+    """The measures from per-customer sums of what was observed up to ``cutoff``; ``keep`` names columns to carry along."""
     n = F.col("n")
     # Repeat spend: observed spend without the first day (the first day is
     # always observed when n >= 1), over n - 1 repeat days.
@@ -108,14 +113,15 @@ def customer_measures(days: DataFrame, cfg: ClvConfig = DEFAULT_CONFIG) -> DataF
     monetary_btyd_cents = F.when(n == 1, F.lit(0.0)).otherwise(ratio_rounded(btyd_sum, n - 1))
     recency = days_until("last_obs", "first_obs")
     cnt_returns = F.coalesce(F.col("low_cnt"), F.lit(0)).cast("long")
-    return agg.select(
+    return sums.select(
+        *keep,
         "customer_id",
         money_to_double("obs_sum").alias("monetary_dnn"),
         monetary_btyd.alias("monetary_btyd"),
         n.cast("long").alias("frequency_dnn"),
         (n - 1).cast("long").alias("frequency_btyd"),
         recency.alias("recency"),
-        days_until(cfg.cutoff_date, "first_obs").alias("T"),
+        days_until(cutoff, "first_obs").alias("T"),
         ratio_rounded(recency, n).alias("time_between"),
         ratio_rounded("obs_sum", "obs_cnt").alias("avg_basket_value"),
         ratio_rounded("qty_sum", "qty_cnt").alias("avg_basket_size"),
@@ -136,8 +142,9 @@ def lifetime_target(days: DataFrame, cfg: ClvConfig = DEFAULT_CONFIG) -> DataFra
     return customer_measures(days, cfg).select("customer_id", "target_monetary")
 
 
-def with_clips(measures: DataFrame, cfg: ClvConfig) -> DataFrame:
+def with_clips(measures: DataFrame, cfg: ClvConfig, *keep: str) -> DataFrame:
     return measures.select(
+        *keep,
         *SUMMARY_COLUMNS,
         cap_count("frequency_btyd", cfg.frequency_cap).alias("frequency_btyd_clipped"),
         cap_money("monetary_btyd", cfg.monetary_cap, rounded="monetary_btyd_cents").alias(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clvforge.config import DEFAULT_CONFIG
 from clvforge.operators import cleaning, features
-from clvforge.plans.pipeline import CLEANED_TABLE, FEATURES_TABLE, refresh_clean_and_features
+from clvforge.plans.pipeline import CLEANED_TABLE, FEATURES_TABLE, REFRESHED, refresh_clean_and_features
 from clvforge.sources.tables import TableStore, read_table
 
 
@@ -88,12 +88,12 @@ def invoice_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rerun_full_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full replacement of the cleaned and feature tables; returns the stored feature table.
 
-    Every run writes new versions of both tables and readers switch only to
-    committed versions, so reruns and restarts never duplicate or mix rows.
+    Every run writes new versions of both tables and readers switch to both at
+    once, so reruns and restarts never duplicate or mix rows.
     """
     store = TableStore.for_session(spark)
     refresh_clean_and_features(_lines(spark, tables_dir), store)
-    return store.read(FEATURES_TABLE)
+    return store.read(f"{REFRESHED}/{FEATURES_TABLE}")
 
 
 # -- customer days --------------------------------------------------------------

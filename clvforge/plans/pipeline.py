@@ -11,6 +11,8 @@ from clvforge.sources.tables import TableStore
 
 CLEANED_TABLE = "data_cleaned"
 FEATURES_TABLE = "features_n_target"
+# Both tables of one full refresh, which readers switch to together.
+REFRESHED = "full_refresh"
 
 
 def invoice_features(lines: DataFrame, cfg: ClvConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -27,12 +29,15 @@ def refresh_clean_and_features(
 ) -> tuple[DataFrame, DataFrame]:
     """Rebuild the cleaned table, then the feature table from the stored cleaned rows.
 
-    Both are full replacements in the store; the stored cleaned table also
-    cuts the lineage between the two stages, so a lost executor during
-    featurization never re-reads the raw lines.
+    Both are full replacements, committed together: readers never see the
+    cleaned days of one run beside the features of another. The stored cleaned
+    table also cuts the lineage between the two stages, so a lost executor
+    during featurization never re-reads the raw lines.
     """
-    cleaned = store.write(CLEANED_TABLE, clean_orders(lines, cfg))
-    feats = store.write(FEATURES_TABLE, customer_features(cleaned, cfg))
+    group = store.start_group(REFRESHED)
+    cleaned = group.write(CLEANED_TABLE, clean_orders(lines, cfg))
+    feats = group.write(FEATURES_TABLE, customer_features(cleaned, cfg))
+    group.commit()
     return cleaned, feats
 
 
