@@ -11,4 +11,7 @@ except small, vectorised helpers where Spark has no built-in function.
 
 from clvforge.config import DEFAULT_CONFIG, ClvConfig
 
-__all__ = ["ClvConfig", "DEFAULT_CONFIG"]
+__all__ = ["ClvConfig", "DEFAULT_CONFIG", "__version__"]
+
+# Saved models count as outdated when this changes.
+__version__ = "0.3.0"

@@ -4,8 +4,10 @@ BG/NBD (Fader, Hardie and Lee, 2005) sees a customer only through
 (x, t_x, T) = (frequency_btyd, recency, T) in whole days. Each of these is
 bounded by the length L of the observation window, so the histogram of
 distinct triples has at most L^3 / 6 rows however many customers there are
-(x <= t_x <= T <= L; 2.6 million for 250 days). Spark builds it, and the four
-parameters are fitted on it.
+(x <= t_x <= T <= L; 2.6 million for 250 days). Spark builds it. Up to
+MAX_HISTOGRAM_ROWS rows are fitted on the driver. A larger histogram stays
+distributed: a part of it gives the starting point, and Spark then sums the
+likelihood over all of it for every step.
 
 Gamma-gamma (Fader, Hardie and Lee, 2005, "RFM and CLV") has a continuous
 mean spend per customer, so its likelihood cannot be reduced to a bounded
@@ -34,6 +36,8 @@ from clvforge.modeling.special import betaln, digamma, hyp2f1, lgamma, minimize,
 
 HORIZON_DAYS = 126
 LOG_BOUND = 16.0
+# Rows of the histogram that are brought to the driver, at most.
+MAX_HISTOGRAM_ROWS = 500_000
 
 
 @dataclasses.dataclass(frozen=True)
@@ -67,9 +71,9 @@ def bgnbd_inputs(feats: DataFrame) -> DataFrame:
     ).filter(F.col("x").isNotNull() & F.col("t_x").isNotNull() & F.col("T").isNotNull())
 
 
-def bgnbd_histogram(feats: DataFrame) -> pd.DataFrame:
-    """Counts of customers per distinct (x, t_x, T); the length of the calendar bounds its rows."""
-    return bgnbd_inputs(feats).groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).alias("n")).toPandas()
+def bgnbd_histogram(feats: DataFrame) -> DataFrame:
+    """Counts of customers per distinct (x, t_x, T)."""
+    return bgnbd_inputs(feats).groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).cast("double").alias("n"))
 
 
 def bgnbd_log_likelihood(r, alpha, a, b, x, t_x, T) -> np.ndarray:
@@ -82,29 +86,91 @@ def bgnbd_log_likelihood(r, alpha, a, b, x, t_x, T) -> np.ndarray:
     return base + np.where(x > 0, np.logaddexp(a2, a3), a2)
 
 
-def fit_bgnbd(feats: DataFrame) -> BgNbdParams:
-    """Maximum-likelihood BG/NBD parameters, fitted on the histogram of (x, t_x, T)."""
-    hist = bgnbd_histogram(feats)
-    x, t_x, T, w = (hist[c].to_numpy(float) for c in ("x", "t_x", "T", "n"))
-    total = float(w.sum())
-    if total == 0:
-        raise ValueError("no customers to fit")
+def _sums_on_driver(hist: pd.DataFrame):
+    """The histogram's log-likelihood at any points (ln r, ln alpha, ln a, ln b)."""
+    x, t_x, T, n = (hist[c].to_numpy(float) for c in ("x", "t_x", "T", "n"))
+    return lambda points: np.array([float(np.dot(n, bgnbd_log_likelihood(*np.exp(p), x, t_x, T))) for p in points])
+
+
+def _sums_in_spark(hist: DataFrame):
+    """The same sums, added up per partition; each call is one pass over the histogram."""
+
+    def sums(points: np.ndarray) -> np.ndarray:
+        def add(batches):
+            total = np.zeros(len(points))
+            for batch in batches:
+                total += _sums_on_driver(batch)(points)
+            yield pd.DataFrame({"point": np.arange(len(points)), "total": total})
+
+        rows = hist.mapInPandas(add, "point int, total double").groupBy("point").agg(F.sum("total").alias("total"))
+        return rows.toPandas().set_index("point")["total"].reindex(range(len(points)), fill_value=0.0).to_numpy()
+
+    return sums
+
+
+def _best_point(sums, total: float, start: np.ndarray) -> tuple[np.ndarray, float]:
+    """Nelder-Mead over a function that is cheap to call: the best point and its sum."""
 
     def objective(theta):
         # Parameters live in [e^-LOG_BOUND, e^LOG_BOUND]; with no dropout signal
         # the likelihood rises towards a, b -> infinity, and the bound stops there.
         if np.any(np.abs(theta) > LOG_BOUND):
             return 1e300
-        r, alpha, a, b = np.exp(theta)
-        ll = bgnbd_log_likelihood(r, alpha, a, b, x, t_x, T)
-        v = -float(np.dot(w, ll)) / total
+        v = -float(sums([theta])[0]) / total
         return v if math.isfinite(v) else 1e300
 
-    start = np.log([1.0, max(1.0, float(np.dot(w, T)) / total), 1.0, 1.0])
-    theta, _ = minimize(objective, start)
+    theta, value = minimize(objective, start)
+    return theta, -value * total
+
+
+def _newton_from(sums, total: float, theta: np.ndarray, width: float = 1e-3, max_steps: int = 40) -> tuple[np.ndarray, float]:
+    """Newton steps whose derivatives come from sums at nearby points, two passes a step."""
+    n = len(theta)
+    unit = np.eye(n) * width
+    pairs = [(i, j) for i in range(n) for j in range(i)]
+    near = [theta * 0, *unit, *-unit, *(unit[i] + unit[j] for i, j in pairs), *(-unit[i] - unit[j] for i, j in pairs)]
+    best = -math.inf
+    for _ in range(max_steps):
+        v = sums(theta + np.array(near)) / total
+        here, up, down = v[0], v[1 : n + 1], v[n + 1 : 2 * n + 1]
+        both_up, both_down = np.split(v[2 * n + 1 :], 2)
+        slope = (up - down) / (2 * width)
+        bend = np.diag((up + down - 2 * here) / width**2)
+        for k, (i, j) in enumerate(pairs):
+            mixed = both_up[k] + both_down[k] - up[i] - up[j] - down[i] - down[j] + 2 * here
+            bend[i, j] = bend[j, i] = mixed / (2 * width**2)
+        size, axes = np.linalg.eigh(-bend)
+        step = axes @ (axes.T @ slope / np.maximum(np.abs(size), 1e-6))
+        tried = [theta + step * s for s in (1.0, 0.5, 0.25, 0.1, 0.01, 2.0, 4.0)]
+        tried = np.array([theta, *(t for t in tried if np.all(np.abs(t) <= LOG_BOUND))])
+        found = sums(tried) / total
+        k = int(np.nanargmax(found))
+        theta, gained = tried[k], found[k] - best
+        best = found[k]
+        if gained <= 1e-12 * abs(best):
+            break
+    return theta, best * total
+
+
+def fit_bgnbd(feats: DataFrame) -> BgNbdParams:
+    """Maximum-likelihood BG/NBD parameters, fitted on the histogram of (x, t_x, T)."""
+    hist = bgnbd_histogram(feats).persist()
+    try:
+        size = hist.agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("T")).alias("T")).first()
+        if not size["n"]:
+            raise ValueError("no customers to fit")
+        start = np.log([1.0, max(1.0, size["T"] / size["n"]), 1.0, 1.0])
+        if size["rows"] <= MAX_HISTOGRAM_ROWS:
+            theta, ll = _best_point(_sums_on_driver(hist.toPandas()), size["n"], start)
+        else:
+            share = F.pmod(F.xxhash64("x", "t_x", "T"), F.lit(size["rows"])) < MAX_HISTOGRAM_ROWS // 2
+            part = hist.filter(share).toPandas()
+            theta, _ = _best_point(_sums_on_driver(part), float(part["n"].sum()), start)
+            theta, ll = _newton_from(_sums_in_spark(hist), size["n"], theta)
+    finally:
+        hist.unpersist()
     r, alpha, a, b = (float(v) for v in np.exp(theta))
-    ll = float(np.dot(w, bgnbd_log_likelihood(r, alpha, a, b, x, t_x, T)))
-    return BgNbdParams(r, alpha, a, b, ll, int(total))
+    return BgNbdParams(r, alpha, a, b, ll, int(size["n"]))
 
 
 def p_alive(params: BgNbdParams, x="x", t_x="t_x", T="T") -> Column:

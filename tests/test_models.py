@@ -95,6 +95,37 @@ def test_bgnbd_fit_is_a_maximum(feature_rows):
             assert sum(_bgnbd_ll_scalar(*v, *d) for d in data) < p.log_likelihood
 
 
+def test_bgnbd_fit_summed_in_spark(spark, monkeypatch):
+    # Customers made up for the test: they stay active with chance 1 - p after each purchase.
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(1500):
+        rate, leaving, T = rng.gamma(0.9, 1 / 30), rng.beta(1.2, 3.0), int(rng.integers(60, 250))
+        day, days = 0.0, set()
+        while (day := day + rng.exponential(1 / rate)) < T:
+            days.add(int(day) + 1)
+            if rng.random() < leaving:
+                break
+        rows.append((str(i), len(days), max(days, default=0), T))
+    feats = spark.createDataFrame(rows, "customer_id string, frequency_btyd long, recency long, T long").repartition(4)
+    on_driver = btyd.fit_bgnbd(feats)
+    monkeypatch.setattr(btyd, "MAX_HISTOGRAM_ROWS", 200)
+    in_spark = btyd.fit_bgnbd(feats)
+    assert in_spark.n_customers == 1500
+    assert in_spark.log_likelihood == pytest.approx(on_driver.log_likelihood, rel=1e-9)
+    for name in ("r", "alpha", "a", "b"):
+        assert getattr(in_spark, name) == pytest.approx(getattr(on_driver, name), rel=1e-3)
+
+
+def test_boosting_beats_the_mean(spark, feature_rows):
+    frame = reg.training_frame(feature_rows)
+    cap = reg.TrainingOptions().label_cap
+    mean = frame.filter("fold != 0").agg(F.avg("label")).first()[0]
+    rows = np.array([(r.label, r.prediction) for r in reg.holdout_predictions(reg.fit("boosted", frame), frame).collect()])
+    label, predicted = np.minimum(rows, cap).T
+    assert np.mean((predicted - label) ** 2) < np.mean((mean - label) ** 2)
+
+
 def test_gamma_gamma_fit_is_a_maximum(feature_rows):
     g = btyd.fit_gamma_gamma(feature_rows)
     data = [(float(r.frequency_btyd), r.monetary_btyd) for r in feature_rows.collect() if r.frequency_btyd > 0 and r.monetary_btyd > 0]
@@ -161,7 +192,7 @@ def test_cross_validated_selection_chooses_lowest_cv_error(planted):
 def test_boosting_learns_from_every_training_fold(planted):
     """The first tree's root predicts the mean label, which must be that of all training customers."""
     train = planted.filter("fold != 0")
-    one_leaf = reg.TrainingOptions(boosted_iters=1, boosted_depth=0)
+    one_leaf = reg.TrainingOptions(boosted_iters=1, boosted_depths=(0,))
     for fold in (1, 2, 3, 4):
         raised = planted.withColumn("label", F.when(F.col("fold") == fold, F.col("label") + 1000).otherwise(F.col("label")))
         mean = raised.filter("fold != 0").agg(F.avg("label")).first()[0]
@@ -181,3 +212,4 @@ def test_fingerprint_ignores_order_and_sees_changes(planted):
     assert a == reg.frame_fingerprint(planted.repartition(3).orderBy(F.desc("customer_id")))
     assert a != reg.frame_fingerprint(planted.limit(10))
     assert a != reg.frame_fingerprint(planted.withColumn("label", F.col("label") + 1))
+    assert a != reg.frame_fingerprint(planted, reg.TrainingOptions(forest_trees=7))
