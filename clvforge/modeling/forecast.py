@@ -49,15 +49,16 @@ def observed_frame(rollup: DataFrame, cutoff: dt.date, cfg: ClvConfig = DEFAULT_
 
 
 def fit_forecast(observed: DataFrame, opts: reg.TrainingOptions = reg.TrainingOptions()) -> PipelineModel | None:
-    """A random forest of later spend; None without customers to learn from.
+    """A ridge regression of later spend; None without customers to learn from.
 
-    Spend above ``opts.label_cap`` counts as the cap, so that one customer does not decide a leaf.
+    Spend above ``opts.label_cap`` counts as the cap, so that single customers
+    do not bend the line. Forests fitted the earlier period better and the next one worse.
     """
     if observed.isEmpty():
         return None
     label = F.least("actual_spend", F.lit(opts.label_cap)).alias("label")
     fold = (md5_fold("customer_id", 4) + 1).alias("fold")  # none is held out
-    return reg.fit("forest", observed.select("customer_id", *PREDICTORS, label, fold), opts)
+    return reg.fit("linear", observed.select("customer_id", *PREDICTORS, label, fold), opts)
 
 
 def forecast_errors(forecast: DataFrame, mean_spend: float, cap: float = reg.TrainingOptions().label_cap) -> DataFrame:
