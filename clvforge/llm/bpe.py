@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clvforge.llm.common import as_text
 from clvforge.llm.tokens import RememberedPieces, WordVocabulary
 
 #: Pairs whose compatibility a worker remembers.
@@ -159,7 +160,8 @@ def round_trip_digests(docs: DataFrame, vocabulary_path: str, id_column: str = "
     """Encode and decode every whole text: id, n_tokens and the sha256 of ids and decoded text.
 
     Ids are hashed as little-endian 32-bit integers. A null text counts as
-    empty and has no tokens. One row comes out per row, repeated ones too.
+    empty and has no tokens. One row comes out per row, repeated ones and those
+    with a null id too. An empty table gives an empty table.
     """
 
     def digest(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,6 +176,7 @@ def round_trip_digests(docs: DataFrame, vocabulary_path: str, id_column: str = "
             found.insert(0, "doc_id", part["doc_id"].to_numpy())
             yield found
 
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInPandas(digest, f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    id_type = docs.select(id_column).schema[0].dataType
+    rows = docs.select(as_text(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    found = rows.mapInPandas(digest, "doc_id string, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return found.withColumn("doc_id", F.col("doc_id").cast(id_type))

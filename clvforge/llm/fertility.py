@@ -30,6 +30,8 @@ MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 FENCE = 3.0
 #: The distance between the quartiles counts as at least this.
 LEAST_SPREAD = {"chars_per_token": 0.1, "byte_share": 0.005, "token_entropy": 0.3}
+#: Up to so many bands are sent to all tasks, so that a common language is not one task's work.
+MOST_BROADCAST = 100_000
 #: Groups with fewer different documents reject none.
 LEAST_DOCUMENTS = 20
 
@@ -144,7 +146,10 @@ def judge_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", tex
     table gives an empty one, and other columns are ignored.
     """
     measures = stored(measure_texts(docs, model_path, id_column, text_column, language_column), "text-measures")
-    judged = measures.withColumn("length_class", length_class()).join(usual_bands(measures), ["language", "length_class"], "left")
+    bands = stored(usual_bands(measures), "usual-bands")
+    if bands.count() <= MOST_BROADCAST:
+        bands = F.broadcast(bands)
+    judged = measures.withColumn("length_class", length_class()).join(bands, ["language", "length_class"], "left")
     odd = (
         (F.col("chars_per_token") < F.col("low_chars_per_token"))
         | (F.col("chars_per_token") > F.col("high_chars_per_token"))

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clvforge.llm.common import in_fold_zero, stored
+from clvforge.llm.common import in_fold_zero, stored, with_clear_ids
 
 END = b"\n"  # no word holds white space
 STATES = 8
@@ -32,8 +32,8 @@ SYMBOLS = OWN_SYMBOLS + SHARED_SYMBOLS
 KNOWN_EVERYWHERE = 250_000
 #: Texts are trained on in parts of so many tokens, and scored as a whole.
 PART = 256
-#: Rounds on a sixteenth of the texts, to start from, and rounds on all of them.
-FIRST_ROUNDS, FULL_ROUNDS = 6, 2
+#: Rounds of training, each on all training texts.
+ROUNDS = 6
 SMOOTHING = 0.1
 
 
@@ -234,10 +234,14 @@ def score_texts(docs: DataFrame, folds: int = 10, id_column: str = "doc_id", tex
     Columns: doc_id, held_out, n_tokens, n_known (tokens that occur in the
     training texts), train_tokens, base_score (the smoothed unigram model) and
     score (the hidden Markov model). A null text counts as empty and has one
-    token, its end. Ids should be unique.
+    token, its end. Every row is scored, also those with a null or repeated id.
+    An empty table gives an empty table.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    rows = rows.select("doc_id", in_fold_zero("doc_id", folds).alias("held_out"), "text")
+    return with_clear_ids(rows.select("doc_id", in_fold_zero("doc_id", folds).alias("held_out"), "text"), _score_rows)
+
+
+def _score_rows(rows: DataFrame) -> DataFrame:
     counts = stored(count_words(rows.filter("NOT held_out").select("text")), "word-counts")
     vocabulary = Vocabulary.of(counts)
     coded = stored(code_texts(rows, vocabulary), "coded-texts")
@@ -247,10 +251,9 @@ def score_texts(docs: DataFrame, folds: int = 10, id_column: str = "doc_id", tex
     own = vocabulary.counts[:OWN_SYMBOLS]
     symbol_counts[: len(own)] = own
     model = HiddenMarkov.first(symbol_counts)
-    for i in range(FIRST_ROUNDS + FULL_ROUNDS):
-        slice_ = F.pmod(F.xxhash64("doc_id"), F.lit(16)) == i % 16
-        model = baum_welch_round(training.filter(slice_) if i < FIRST_ROUNDS else training, model)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    for _ in range(ROUNDS):
+        model = baum_welch_round(training, model)
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:

@@ -10,7 +10,6 @@ character.
 from __future__ import annotations
 
 import dataclasses
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -19,17 +18,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clvforge.llm.common import in_fold_zero
+from clvforge.llm.common import as_text, in_fold_zero
 
 #: Documents and characters that a language is learned from, at most. All texts are identified.
 SAMPLE_DOCUMENTS = 60
 SAMPLE_CHARACTERS = 24_000
+#: Places in each of these documents that the characters are taken from.
+PIECES = 4
 #: Characters told apart; rarer ones share one code.
 ALPHABET = 62
 #: Texts are parsed in blocks of so many characters; a phrase ends with its block.
 BLOCK = 1024
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
@@ -113,7 +113,7 @@ class LanguageModel:
 
     def identify(self, texts) -> pd.DataFrame:
         """lang_pred and score: how much fewer phrases the best language needs than the next."""
-        spoken = [bool(t and LETTER.search(t)) and bool(self.languages) for t in texts]
+        spoken = [bool(self.languages) and any(map(str.isalpha, t or "")) for t in texts]
         names, scores = [UNDETERMINED] * len(spoken), np.zeros(len(spoken))
         own = np.flatnonzero(spoken)
         batch, size = [], 0
@@ -132,21 +132,35 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame, folds: int = 5) -> LanguageModel:
-    """Learn every language that has a label outside fold zero, from a bounded sample of its texts."""
+    """Learn every language that has a label outside fold zero, from a bounded sample of its texts.
+
+    Up to SAMPLE_DOCUMENTS documents are chosen by a hash of their id. All of them
+    count alike: each gives pieces from hashed places anywhere in its text, or the
+    whole of a short text.
+    """
     labelled = docs.filter(F.col("lang").isNotNull() & ~in_fold_zero("doc_id", folds))
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.filter(F.length("text") > 0).select("doc_id", "lang")
     chosen = chosen.withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= SAMPLE_DOCUMENTS)
-    each = SAMPLE_CHARACTERS // SAMPLE_DOCUMENTS * 4
-    rows = docs.select("doc_id", F.substring("text", 1, each).alias("text")).join(chosen, "doc_id")
+    chosen = chosen.withColumn("each", F.floor(SAMPLE_CHARACTERS / F.max("nth").over(Window.partitionBy("lang"))).cast("int"))
+    places = docs.select("doc_id", "text", F.length("text").alias("length")).join(chosen, "doc_id")
+    size = F.floor(F.col("each") / PIECES).cast("int")
+    pieces = [
+        F.substring("text", F.pmod(F.xxhash64("doc_id", F.lit(k)), F.col("length") - size + 1).cast("int") + 1, size) for k in range(PIECES)
+    ]
+    taken = F.when(F.col("length") <= F.col("each"), F.col("text")).otherwise(F.concat_ws("\n", *pieces))
     samples: dict[str, str] = {}
-    for row in rows.orderBy("lang", "nth").collect():  # SAMPLE_DOCUMENTS a language
-        samples[row["lang"]] = (samples.get(row["lang"], "") + row["text"] + "\n")[:SAMPLE_CHARACTERS]
+    # One text for each place in the order, also where an id is repeated: SAMPLE_DOCUMENTS a language.
+    for row in places.groupBy("lang", "nth").agg(F.min(taken).alias("text")).orderBy("lang", "nth").collect():
+        samples[row["lang"]] = samples.get(row["lang"], "") + row["text"] + "\n"
     return LanguageModel.learn(samples)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, folds: int = 5) -> DataFrame:
-    """doc_id, held_out, lang_pred and score for every row; ``und`` where a text is null or has no letter."""
+    """doc_id, held_out, lang_pred and score for every row; ``und`` where a text is null or has no letter.
+
+    Rows with a null or repeated id are identified like any other. An empty table gives an empty table.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -154,5 +168,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, folds: int = 5) ->
             found = shared.value.identify(part["text"].tolist())
             yield pd.concat([part[["doc_id", "held_out"]], found], axis=1)
 
-    rows = docs.select("doc_id", in_fold_zero("doc_id", folds).alias("held_out"), "text")
-    return rows.mapInPandas(run, "doc_id long, held_out boolean, lang_pred string, score double")
+    rows = docs.select(as_text("doc_id").alias("doc_id"), in_fold_zero("doc_id", folds).alias("held_out"), "text")
+    found = rows.mapInPandas(run, "doc_id string, held_out boolean, lang_pred string, score double")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clvforge.llm.common import stored
+from clvforge.llm.common import as_text, stored
 from clvforge.llm.tokens import byte_level_ids
 
 #: Pieces of one length that one task ranks.
@@ -96,8 +96,9 @@ def cut_pieces(
                     start, end = end, end + capacity
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInPandas(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    rows = docs.select(as_text(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    pieces = rows.mapInPandas(cut, "doc_id string, piece int, start long, length long, ids_crc32 long")
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -135,10 +136,15 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             part["offset"] = slot["offset"].to_numpy() + after % each * length
             yield part
 
-    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return ranked.mapInPandas(place, schema)
+    ranked = ranked.withColumn("doc_id", as_text("doc_id"))
+    fields = [f for f in ranked.schema.fields if f.name != "rank"]
+    schema = T.StructType([*fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    return ranked.mapInPandas(place, schema).withColumn("doc_id", F.col("doc_id").cast(pieces.schema["doc_id"].dataType))
 
 
 def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
-    """Encode, cut and pack every whole text of ``docs`` (doc_id, text)."""
+    """Encode, cut and pack every whole text of ``docs`` (doc_id, text).
+
+    Each row is packed, also those with a null or repeated id. An empty table gives an empty table.
+    """
     return pack(stored(cut_pieces(docs, vocabulary_path, end_id, capacity), "pieces"), capacity)

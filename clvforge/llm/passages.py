@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clvforge.llm.common import stored
+from clvforge.llm.common import stored, with_clear_ids
 
 LENGTH = 100
 #: Bytes of the short strings whose hashes give the key.
@@ -270,9 +270,15 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Every byte is removed that belongs to a passage which also starts earlier:
     in a document with a smaller id, or before it in the same one. Passages are
     judged on the texts as they come in. In ``kept_text``, characters that a cut
-    splits are left out. A null text counts as empty. Ids must be unique and not null. An empty table gives an empty table.
+    splits are left out. A null text counts as empty. Rows with the same id, or
+    without one, are documents of their own; those without come last. An empty
+    table gives an empty table.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    return with_clear_ids(rows, _cut_rows)
+
+
+def _cut_rows(rows: DataFrame) -> DataFrame:
     spans = repeated_spans(rows).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     spans = stored(spans, "repeated-spans")
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clvforge.llm.common import stored
+from clvforge.llm.common import as_text, stored
 from clvforge.llm.links import components, join_labels
 
 #: Buckets up to this size are compared by shifting sorted rows against themselves.
@@ -56,8 +56,8 @@ def fingerprints(docs: DataFrame, words: int, id_column: str = "doc_id", text_co
             found = np.array([fingerprint(t, words) for t in part["text"]], np.uint64)
             yield pd.DataFrame({"doc_id": part["doc_id"], "bits": found.view(np.int64)})
 
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInPandas(run, "doc_id long, bits long")
+    rows = docs.select(as_text(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    return rows.mapInPandas(run, "doc_id string, bits long").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def covering_masks(radius: int, turn: int = 0) -> list[int]:

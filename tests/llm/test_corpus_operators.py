@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from clvforge.llm import embeddings, exact, hmm, language, links, passages, quality, simhash
+from clvforge.llm import bpe, embeddings, exact, hmm, language, links, packing, passages, quality, simhash
+from clvforge.llm.jobs import BYTE_VOCABULARY, WORD_VOCABULARY, vocabulary_path
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -237,3 +238,39 @@ def test_language_model_scores(docs, texts, monkeypatch):
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(w in counts for w in own), total)
         assert np.isfinite(row["score"]) and row["held_out"] == held[i]
     assert hmm.score_texts(docs.limit(0)).count() == 0
+
+
+def test_null_and_repeated_ids_stay_exact(spark):
+    rng = random.Random(12)
+    large = (1 << 60) + 1
+    own = [invented(rng, n) for n in (40, 30, 20, 50)]
+    ids = [large, None, 7, 7]
+    df = spark.createDataFrame([(i, t, "xx") for i, t in zip(ids, own, strict=True)], "doc_id long, text string, lang string").coalesce(1)
+    vocabularies = vocabulary_path(WORD_VOCABULARY), vocabulary_path(BYTE_VOCABULARY)
+    found = [
+        simhash.near_duplicate_groups(df), language.identify_languages(df, language.learn_languages(df)), passages.without_repeats(df),
+        bpe.round_trip_digests(df, vocabularies[0]), packing.pack_documents(df, vocabularies[1]), hmm.score_texts(df),
+    ]
+    for result in found:
+        assert sorted((r["doc_id"] for r in result.collect()), key=str) == sorted(ids, key=str)
+    scores = {(r["doc_id"], r["n_tokens"]): r["n_known"] for r in found[-1].collect()}
+    assert scores.keys() == {(i, len(t.split()) + 1) for i, t in zip(ids, own, strict=True)}
+    assert all(known <= tokens for (_, tokens), known in scores.items())
+
+
+def test_numbers_are_no_letters():
+    model = language.LanguageModel.learn({"xx": "some text"})
+    assert model.identify(["½ ² ① Ⅷ 12", "a½"])["lang_pred"].tolist() == ["und", "xx"]
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    # Made-up texts that begin with the same long header in both languages.
+    rng = random.Random(13)
+    rows = []
+    for i in range(80):
+        own = "abcdef" if i % 2 else "ghijkl"
+        rows.append((i, "x" * 3000 + " " + " ".join("".join(rng.choices(own, k=4)) for _ in range(700)), "xa" if i % 2 else "xb"))
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    tests = spark.createDataFrame([(1, "fade bead"), (2, "high jig")], "doc_id long, text string")
+    got = language.identify_languages(tests, language.learn_languages(df)).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in got] == ["xa", "xb"]
