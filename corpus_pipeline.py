@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes ``(spark, docs, tables_dir)`` and works on all that the stage
-before it kept. All but the last return the columns of ``docs``. Ids may be null
-or repeated: rows are told apart by a number of their own.
+before it kept. All but the last return the columns of ``docs`` as they came in,
+whatever their names; only texts are cut. Ids may be null or repeated: rows are
+told apart by a number of their own.
 """
 
 from __future__ import annotations
@@ -16,23 +17,28 @@ from clvforge.llm.jobs import BYTE_VOCABULARY, END_ID, vocabulary_path
 from clvforge.sources.tables import read_table
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """Id and text for the operators, and the whole row in ``document``, out of reach of the columns that they add."""
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality.fit_on_labels(docs, read_table(spark, tables_dir, "labels"))
-    return quality.score(docs, model).filter("predicted = 1").select(docs.columns)
+    return quality.score(_apart(docs), model).filter("predicted = 1").select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the newest of all documents with equal texts, and one row of it if it was loaded twice."""
-    return exact.mark_duplicates(docs).filter("kept").select(docs.columns)
+    return exact.mark_duplicates(_apart(docs)).filter("kept").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of every group of near copies."""
-    rows = with_row_ids(docs)
+    rows = with_row_ids(_apart(docs))
     groups = simhash.near_duplicate_groups(rows, words=4, radius=4, id_column="row_id")
     dropped = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("row_id"))
-    return rows.join(dropped, "row_id", "left_anti").select(docs.columns)
+    return rows.join(dropped, "row_id", "left_anti").select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,18 +46,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Characters that a cut splits go too. Documents stay even if no text is left.
     """
-    rows = with_row_ids(docs)
+    rows = with_row_ids(_apart(docs))
     kept = passages.without_repeats(rows, id_column="row_id").select(F.col("doc_id").alias("row_id"), F.col("kept_text").alias("text"))
-    others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    cut = rows.select("row_id", *others).join(kept, "row_id")
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast("long"))
-    return cut.select(docs.columns)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    cut = rows.select("row_id", "document").join(kept, "row_id")
+    return cut.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the tokenised documents into sequences of 1024 tokens."""
-    rows = with_row_ids(docs)
+    rows = with_row_ids(docs.select("doc_id", "text"))
     packed = packing.pack_documents(rows.select(F.col("row_id").alias("doc_id"), "text"), vocabulary_path(BYTE_VOCABULARY), END_ID)
     ids = rows.select("row_id", "doc_id")
     return packed.withColumnRenamed("doc_id", "row_id").join(ids, "row_id").select(packed.columns)
