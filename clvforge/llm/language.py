@@ -143,7 +143,8 @@ def learn_languages(docs: DataFrame, folds: int = 5) -> LanguageModel:
     chosen = labelled.filter(F.length("text") > 0).select("doc_id", "lang")
     chosen = chosen.withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= SAMPLE_DOCUMENTS)
     chosen = chosen.withColumn("each", F.floor(SAMPLE_CHARACTERS / F.max("nth").over(Window.partitionBy("lang"))).cast("int"))
-    places = docs.select("doc_id", "text", F.length("text").alias("length")).join(chosen, "doc_id")
+    # SAMPLE_DOCUMENTS rows a language go to all tasks, so that no text is shuffled.
+    places = docs.select("doc_id", "text", F.length("text").alias("length")).join(F.broadcast(chosen), "doc_id")
     size = F.floor(F.col("each") / PIECES).cast("int")
     pieces = [
         F.substring("text", F.pmod(F.xxhash64("doc_id", F.lit(k)), F.col("length") - size + 1).cast("int") + 1, size) for k in range(PIECES)
