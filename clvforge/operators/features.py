@@ -189,7 +189,7 @@ def excluded_customers(days: DataFrame, cfg: ClvConfig = DEFAULT_CONFIG) -> Data
 
 # DuckDB statement computing the unfiltered feature rows (all 16 columns) from
 # customer_days under the default settings. It joins each row to the
-# customer's first day, as the original two-statement formulation does.
+# customer's first day, so it checks the plan above independently.
 # Rounded ratios use integer cents: sign(s) * ((2|s| + n) // 2n) / 100.
 def unfiltered_features_sql(frequency_cap: str = "600", monetary_cap: str = "100000", target_cap: str = "100000") -> str:
     """The statement with cap expressions (numbers or scalar subqueries) filled in."""
