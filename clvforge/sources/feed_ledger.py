@@ -117,6 +117,18 @@ class FeedLedger:
         """Latest day per customer over all committed steps (max is order-free, so late files never move it back)."""
         return self._read("latest", LATEST_SCHEMA).groupBy("customer_id").agg(F.max("latest_order").alias("latest_order"))
 
+    def order_days(self, step_id: str) -> DataFrame:
+        """Order days of one committed step (customer_id, day since 1970, received_at), returns included."""
+        step = next(s for s in self.committed_steps() if s.split("--")[0] == step_id)
+        lines = self.spark.read.schema(loaded_schema(self.fields)).parquet(f"{self.root}/steps/{step}/lines")
+        files = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/steps/{step}/ledger")
+        days = lines.join(files, "file_name").select(
+            F.col("CustomerID").alias("customer_id"),
+            F.unix_date(invoice_day("InvoiceDate")).alias("day"),
+            F.col("first_received_at").alias("received_at"),
+        )
+        return days.filter("customer_id IS NOT NULL AND day IS NOT NULL").groupBy("customer_id", "day").agg(F.max("received_at").alias("received_at"))
+
     # -- one step ----------------------------------------------------------------
 
     def run_step(self, step_id: str, feed_rows: DataFrame) -> bool:

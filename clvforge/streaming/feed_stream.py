@@ -9,6 +9,8 @@ this gives exactly-once results across restarts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 from clvforge.schemas import INVOICE_FEED
@@ -24,11 +26,13 @@ def run_feed_stream(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
     compact_every: int = 50,
+    after_step: Callable[[str], None] | None = None,
 ):
     """Start the ingest stream; with ``available_now`` it drains the folder and stops.
 
     Every ``compact_every`` batches the ledger is folded into a snapshot, so
     checking for already-handled files stays cheap on a long-running stream.
+    ``after_step`` gets the id of every handled step, again if its batch is replayed.
     """
     stream = (
         spark.readStream.schema(INVOICE_FEED)
@@ -43,6 +47,8 @@ def run_feed_stream(
             ledger.run_step(f"b{batch_id:012d}", batch)
         finally:
             batch.unpersist()
+        if after_step is not None:
+            after_step(f"b{batch_id:012d}")
         if compact_every and (batch_id + 1) % compact_every == 0:
             ledger.compact()
 
