@@ -6,11 +6,15 @@ and neighbouring passages mostly share one. Passages whose key occurs once in
 the corpus cannot repeat; a bit table of the other keys tells which to look at.
 Those are sent, as runs of text with one key, to shards by their key. Where the
 key comes from a common phrase, a second short string outside the phrase takes
-its place, so that the many texts around the phrase go to many shards. In each
-shard a suffix array is refined by doubling, after Larsson and Sadakane: only
-suffixes that are still tied are sorted again, until ``LENGTH`` bytes are
-compared. Suffixes that remain tied there are equal passages, and all but the
-earliest are removed.
+its place, so that the many texts around the phrase go to many shards. A key so
+common that this may still crowd a shard is divided by document as well.
+
+In each shard a suffix array is built by doubling, after Larsson and Sadakane:
+only suffixes that are still tied are sorted again. Common prefixes of
+neighbours in it, found by Kasai's inequality, show which passages are equal,
+and all but the earliest are removed. Passages with a divided key may have
+equals in other shards: each shard passes on its sorted list of them, and the
+lists are merged by binary search.
 """
 
 from __future__ import annotations
@@ -32,12 +36,18 @@ GRAM = 32
 BATCH = 1 << 16
 #: Text that one shard sorts, about.
 SHARD_BYTES = 3 << 20
+SHARDS_PER_TASK = 12
 #: A key that stands more often than this, and than a millionth of all keys, is common.
 COMMON = 1000
 MAX_COMMON = 1_000_000
 #: At most 64 MB of bit table. On a larger corpus it lets more text through than needed, but loses none.
 MAX_BITS = 1 << 29
 BITMAP_BITS = 1 << 15
+#: Common prefixes are measured at every so many places; most others follow from them.
+STEP = 32
+#: Bytes that a passage takes in the lists that shards exchange, with its place.
+LISTED = LENGTH + 16
+SPANS = "doc_id long, start long, end long"
 
 
 def _eight(raw: np.ndarray, dtype: str = "<u8") -> np.ndarray:
@@ -125,8 +135,8 @@ def divide_run(key: int, start: int, end: int, hashed: np.ndarray) -> list[tuple
     return [(int(second[a]), start + a, start + b) for a, b in zip(cuts.tolist(), ends.tolist(), strict=True)]
 
 
-def _repeated_keys(docs: DataFrame, bits: int) -> tuple[np.ndarray, int, np.ndarray]:
-    """A bit table of the keys that occur more than once, how often they do in all, and the common ones."""
+def _repeated_keys(docs: DataFrame, bits: int) -> tuple[np.ndarray, int, np.ndarray, np.ndarray]:
+    """A bit table of the keys that occur more than once, how often they do in all, and the common ones with their numbers."""
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -145,40 +155,76 @@ def _repeated_keys(docs: DataFrame, bits: int) -> tuple[np.ndarray, int, np.ndar
     for row in maps.toLocalIterator():  # bits / BITMAP_BITS rows
         table[row["at"]] = np.frombuffer(row["bits"], np.uint8)
         total += row["runs"]
-    common = repeated.filter(F.col("n") > max(COMMON, total // MAX_COMMON)).select("key").toPandas()["key"]
-    return table.reshape(-1), total, np.sort(common.to_numpy(np.int64).view(np.uint64))
+    common = repeated.filter(F.col("n") > max(COMMON, total // MAX_COMMON)).toPandas()
+    keys = common["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return table.reshape(-1), total, keys[order], common["n"].to_numpy(np.int64)[order]
 
 
-def equal_passages(raw: np.ndarray) -> np.ndarray:
-    """A number for the passage at each place; equal passages have equal numbers."""
-    n = len(raw) - LENGTH + 1
+def suffix_ranks(raw: np.ndarray) -> np.ndarray:
+    """The rank of the suffix that starts at each place."""
     padded = np.concatenate([raw, np.zeros(8, np.uint8)])
     first = _eight(padded, ">u8")[: len(raw)]
     order = np.argsort(first, kind="stable")
     ranks = _ranks(first[order], order)
     depth = 8
-    while depth < LENGTH:
-        ahead = min(depth, LENGTH - depth)
+    tied = np.arange(len(raw))
+    while True:
         # Only suffixes that share their rank with another are sorted again.
-        shared = np.bincount(ranks, minlength=len(ranks))[ranks] > 1
-        tied = np.flatnonzero(shared)
+        tied = tied[np.bincount(ranks[tied], minlength=len(ranks))[ranks[tied]] > 1]
         if not len(tied):
-            break
-        after = np.minimum(tied + ahead, len(raw) - 1)
-        pair = ranks[tied] * np.int64(len(raw) + 1) + np.where(tied + ahead < len(raw), ranks[after] + 1, 0)
+            return ranks
+        # A suffix that ends here comes before those that go on, and the shorter of two first.
+        left = len(raw) - tied
+        after = np.where(left > depth, ranks[np.minimum(tied + depth, len(raw) - 1)] + depth + 1, left)
+        pair = ranks[tied] * np.int64(len(raw) + depth + 1) + after
         order = np.argsort(pair, kind="stable")
         fresh, pair = tied[order], pair[order]
         starts = np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1]]))
         # Ranks within a tied group go up from the group's own, which leaves all others as they are.
         group = ranks[fresh]
         group_start = np.maximum.accumulate(np.where(np.concatenate([[True], group[1:] != group[:-1]]), np.arange(len(fresh)), 0))
-        sizes = np.diff(np.append(starts, len(fresh)))
-        new = np.empty_like(ranks)
-        new[:] = ranks
-        new[fresh] = group + np.repeat(starts, sizes) - group_start
-        ranks = new
-        depth += ahead
-    return ranks[:n]
+        ranks[fresh] = group + np.repeat(starts, np.diff(np.append(starts, len(fresh)))) - group_start
+        depth *= 2
+
+
+def _extend(words: np.ndarray, a: np.ndarray, b: np.ndarray, known: np.ndarray, size: int) -> np.ndarray:
+    """How many bytes, up to ``LENGTH``, the suffixes at ``a`` and ``b`` share, if they share ``known``."""
+    shared, limit = known.copy(), np.minimum(LENGTH, size - np.maximum(a, b))
+    going = np.flatnonzero(shared < limit)
+    while len(going):
+        at = shared[going]
+        differ = words[a[going] + at] ^ words[b[going] + at]
+        lowest = differ & (~differ + np.uint64(1))
+        shared[going] += np.where(differ == 0, 8, np.bitwise_count(lowest - np.uint64(1)) >> 3)
+        going = going[(differ == 0) & (shared[going] < limit[going])]
+    return np.minimum(shared, limit)
+
+
+def equal_passages(raw: np.ndarray) -> np.ndarray:
+    """A number for the passage at each place; equal passages have equal numbers, which go up in sorted order.
+
+    By Kasai's inequality a suffix shares at most one byte more with the one
+    sorted before it than the next suffix of the text does with its own. So only
+    places shortly before a long common prefix are compared one by one.
+    """
+    size = len(raw)
+    ranks = suffix_ranks(raw)
+    order = np.empty(size, np.int64)
+    order[ranks] = np.arange(size)
+    before = order[np.maximum(ranks - 1, 0)]  # the first in order has none, and is compared with nothing below
+    words = _eight(np.concatenate([raw, np.zeros(LENGTH + 8, np.uint8)]))
+    samples = np.arange(0, size, STEP)
+    shared = _extend(words, samples, before[samples], np.zeros(len(samples), np.int64), size)
+    shared[ranks[samples] == 0] = 0
+    places = np.arange(size - LENGTH + 1)
+    following = -(-places // STEP)
+    most = np.append(shared, LENGTH)[following] + following * STEP - places
+    places = places[(most >= LENGTH) & (ranks[places] > 0)]
+    least = np.maximum(shared[places // STEP] - places % STEP, 0)
+    same = np.zeros(size, bool)
+    same[places] = _extend(words, places, before[places], least, size) == LENGTH
+    return np.cumsum(~same[order])[ranks][: size - LENGTH + 1]
 
 
 def _ranks(keys: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -189,44 +235,102 @@ def _ranks(keys: np.ndarray, order: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def later_passages(rows: pd.DataFrame) -> pd.DataFrame:
-    """Spans of one shard whose passages occur earlier in it; rows without text are such spans already."""
+def _spans_of(found: np.ndarray, row: np.ndarray, start: np.ndarray, ids: np.ndarray) -> pd.DataFrame:
+    """Spans of the passages ``found``, those that follow each other in one row as one span."""
+    if not len(found):
+        return pd.DataFrame({"doc_id": [], "start": [], "end": []}, dtype=np.int64)
+    cut = np.flatnonzero((np.diff(found) > 1) | (np.diff(row[found]) > 0)) + 1
+    a, b = found[np.append(0, cut)], found[np.append(cut - 1, len(found) - 1)]
+    return pd.DataFrame({"doc_id": ids[row[a]], "start": start[a], "end": start[b] + LENGTH})
+
+
+def later_passages(rows: pd.DataFrame, lists: int) -> pd.DataFrame:
+    """Spans of one shard whose passages occur earlier in it; rows without text are such spans already.
+
+    The first of every passage with a divided key goes into one of ``lists``
+    sorted lists, chosen by its content.
+    """
     known, rows = rows[rows["run"].isna()], rows[rows["run"].notna()].sort_values(["doc_id", "start"])
-    spans = [known[["doc_id", "start", "end"]]]
     again = rows.duplicated("run")  # equal runs are sorted once
-    spans.append(rows.loc[again, ["doc_id", "start", "end"]])
+    found = [known[["doc_id", "start", "end"]], rows.loc[again, ["doc_id", "start", "end"]]]
     rows = rows[~again]
     if len(rows):
         lengths = rows["run"].map(len).to_numpy()
         begins = np.cumsum(lengths) - lengths
-        ranks = equal_passages(np.frombuffer(b"".join(rows["run"]), np.uint8))
+        raw = np.frombuffer(b"".join(rows["run"]), np.uint8)
         count = lengths - LENGTH + 1
         places = np.repeat(begins - np.cumsum(count) + count, count) + np.arange(count.sum())
-        own = ranks[places]
+        own = equal_passages(raw)[places]
         order = np.argsort(own, kind="stable")  # earlier passages first, as the rows are sorted
         repeats = np.zeros(len(own), bool)
         repeats[order[1:]] = own[order[1:]] == own[order[:-1]]
         row = np.repeat(np.arange(len(rows)), count)
-        found = np.flatnonzero(repeats)
-        if len(found):
-            cut = np.flatnonzero((np.diff(found) > 1) | (np.diff(row[found]) > 0)) + 1
-            a, b = found[np.append(0, cut)], found[np.append(cut - 1, len(found) - 1)]
-            offset = rows["start"].to_numpy()[row[a]] - begins[row[a]]
-            ids = rows["doc_id"].to_numpy()[row[a]]
-            spans.append(pd.DataFrame({"doc_id": ids, "start": places[a] + offset, "end": places[b] + offset + LENGTH}))
-    return pd.concat(spans, ignore_index=True)
+        ids, start = rows["doc_id"].to_numpy(), places + (rows["start"].to_numpy() - begins)[row]
+        found.append(_spans_of(np.flatnonzero(repeats), row, start, ids))
+        listed = order[~repeats[order] & rows["divided"].to_numpy(bool)[row[order]]]
+        if len(listed):
+            found.append(_sorted_lists(raw, places[listed], ids[row[listed]], start[listed], lists))
+    return pd.concat(found, ignore_index=True).reindex(columns=["doc_id", "start", "end", "list", "passages", "places"])
+
+
+def _sorted_lists(raw: np.ndarray, at: np.ndarray, ids: np.ndarray, start: np.ndarray, lists: int) -> pd.DataFrame:
+    """Passages in sorted order, divided into lists by hashes of their short strings."""
+    hashed, mixed = gram_hashes(raw), np.zeros(len(at), np.uint64)
+    for offset in (0, (LENGTH - GRAM) // 2, LENGTH - GRAM):
+        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + hashed[at + offset]
+    chosen = ((mixed >> np.uint64(20)) % np.uint64(lists)).astype(np.int64)
+    order = np.argsort(chosen, kind="stable")
+    windows = np.lib.stride_tricks.sliding_window_view(raw, LENGTH)
+    rows = []
+    for part in np.split(order, np.flatnonzero(np.diff(chosen[order])) + 1):
+        rows.append((int(chosen[part[0]]), windows[at[part]].tobytes(), np.stack([ids[part], start[part]], axis=1).tobytes()))
+    # Zeros, since missing numbers would turn the ids beside them into floats.
+    return pd.DataFrame(rows, columns=["list", "passages", "places"]).assign(doc_id=0, start=0, end=0)
+
+
+def _merge(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarray]) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """Two sorted lists as one, and the places of passages that the other list has earlier."""
+    (texts, places), (others, other_places) = one, two
+    at = np.searchsorted(texts, others)
+    both = texts[np.minimum(at, len(texts) - 1)] == others
+    mine, theirs = places[at[both]], other_places[both]
+    earlier = (theirs[:, 0] < mine[:, 0]) | (theirs[:, 0] == mine[:, 0]) & (theirs[:, 1] < mine[:, 1])
+    places = places.copy()
+    places[at[both]] = np.where(earlier[:, None], theirs, mine)
+    merged = np.insert(texts, at[~both], others[~both]), np.insert(places, at[~both], other_places[~both], axis=0)
+    return merged, np.where(earlier[:, None], mine, theirs)
+
+
+def merge_lists(rows: pd.DataFrame) -> pd.DataFrame:
+    """Spans of the passages that another shard has earlier, from the lists of all shards with one number."""
+    lists = [
+        (np.frombuffer(texts, f"S{LENGTH}"), np.frombuffer(places, np.int64).reshape(-1, 2))
+        for texts, places in zip(rows["passages"], rows["places"], strict=True)
+    ]
+    later = [np.empty((0, 2), np.int64)]
+    while len(lists) > 1:
+        merged = [_merge(*pair) for pair in zip(lists[::2], lists[1::2], strict=False)]
+        later += [places for _, places in merged]
+        lists = [pair for pair, _ in merged] + lists[len(lists) - len(lists) % 2 :]
+    later = np.concatenate(later)
+    later = later[np.lexsort((later[:, 1], later[:, 0]))]
+    row = np.cumsum(np.concatenate([[0], (np.diff(later[:, 0]) != 0) | (np.diff(later[:, 1]) != 1)]))[: len(later)]
+    return _spans_of(np.arange(len(later)), row, later[:, 1], later[np.searchsorted(row, np.arange(row[-1] + 1 if len(row) else 0)), 0])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans doc_id, start, end (bytes) of ``docs`` (doc_id, text) that earlier passages cover; they may overlap."""
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     bits = min(MAX_BITS, max(BITMAP_BITS, 1 << int(size // 4).bit_length()))
-    table, total, common = _repeated_keys(docs, bits)
+    table, total, common, times = _repeated_keys(docs, bits)
     shards = max(1, -(-total * (LENGTH + 40) // SHARD_BYTES))
-    shared = docs.sparkSession.sparkContext.broadcast((table, common))
+    parts_of = -(-times * (LENGTH + 40) // SHARD_BYTES)
+    lists = max(1, int(times[parts_of > 1].sum()) * LENGTH * LISTED // (8 * SHARD_BYTES))
+    shared = docs.sparkSession.sparkContext.broadcast((table, common, parts_of))
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, common = shared.value
+        table, common, parts_of = shared.value
+        divided = dict(zip(common.tolist(), parts_of.tolist(), strict=True))
         for part in parts:
             part = part.sort_values("doc_id")
             ids, seen, rows = part["doc_id"].to_numpy(), set(), []
@@ -234,21 +338,26 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 bit = keys.view(np.int64) % bits
                 hit = np.flatnonzero(table[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
                 base = begins[owner[hit] - owner[0] + np.searchsorted(begins, starts[0], side="right") - 1] if len(hit) else hit
-                often = np.isin(keys[hit], common).tolist()
-                for key, doc, a, b, at, divide in zip(
-                    keys[hit].tolist(), ids[owner[hit]].tolist(), starts[hit].tolist(), ends[hit].tolist(), base.tolist(), often, strict=True
+                for key, doc, a, b, at in zip(
+                    keys[hit].tolist(), ids[owner[hit]].tolist(), starts[hit].tolist(), ends[hit].tolist(), base.tolist(), strict=True
                 ):
-                    for part_key, c, d in divide_run(key, a, b, hashed) if divide else [(key, a, b)]:
+                    pieces = divided.get(key, 0)
+                    for part_key, c, d in divide_run(key, a, b, hashed) if pieces else [(key, a, b)]:
                         text = joined[c:d]
                         if text in seen:  # an equal run stands earlier in this batch
-                            rows.append((doc % shards, doc, c - at, d - at, None))
+                            rows.append((doc % shards, doc, c - at, d - at, None, False))
                         else:
                             seen.add(text)
-                            rows.append((part_key % shards, doc, c - at, d - at, text))
-            yield pd.DataFrame(rows, columns=["shard", "doc_id", "start", "end", "run"])
+                            shard = (part_key + doc % pieces if pieces > 1 else part_key) % shards
+                            rows.append((shard, doc, c - at, d - at, text, pieces > 1))
+            yield pd.DataFrame(rows, columns=["shard", "doc_id", "start", "end", "run", "divided"])
 
-    found = docs.mapInPandas(run, "shard long, doc_id long, start long, end long, run binary")
-    return found.groupBy("shard").applyInPandas(later_passages, "doc_id long, start long, end long")
+    found = docs.mapInPandas(run, f"shard long, {SPANS}, run binary, divided boolean")
+    found = found.repartition(-(-shards // SHARDS_PER_TASK), "shard").groupBy("shard")
+    schema = f"{SPANS}, list long, passages binary, places binary"
+    found = stored(found.applyInPandas(lambda rows: later_passages(rows, lists), schema), "shard-spans")
+    across = found.filter("list IS NOT NULL").groupBy("list").applyInPandas(merge_lists, SPANS)
+    return found.filter("list IS NULL").select("doc_id", "start", "end").unionByName(across)
 
 
 def cut_spans(text: bytes, starts, ends) -> tuple[bytes, int]:
@@ -280,7 +389,6 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def _cut_rows(rows: DataFrame) -> DataFrame:
     spans = repeated_spans(rows).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    spans = stored(spans, "repeated-spans")
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:

@@ -106,9 +106,10 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 100 for i in range(100, 161)} | {3: 3, 7: 3}
 
 
-@pytest.mark.parametrize("common", [1, 1000])
-def test_repeated_passages(docs, texts, monkeypatch, common):
+@pytest.mark.parametrize(("common", "shard_bytes"), [(1, 3 << 20), (1000, 3 << 20), (1, 1500)])
+def test_repeated_passages(docs, texts, monkeypatch, common, shard_bytes):
     monkeypatch.setattr(passages, "COMMON", common)
+    monkeypatch.setattr(passages, "SHARD_BYTES", shard_bytes)  # small ones divide keys among shards
     seen, want = set(), {}
     for i, t in enumerate(texts):
         raw = (t or "").encode()
@@ -126,6 +127,18 @@ def test_repeated_passages(docs, texts, monkeypatch, common):
     assert passages.without_repeats(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("letters", [b"a", b"ab\0", bytes(range(256))])
+def test_equal_passages_of_one_shard(letters):
+    rng = random.Random(len(letters))
+    part = bytes(rng.choices(letters, k=300))
+    text = part + bytes(rng.choices(letters, k=200)) + part[:250] + part[120:] + b"\0" * 130
+    raw = np.frombuffer(text, np.uint8)
+    assert (np.argsort(passages.suffix_ranks(raw)) == sorted(range(len(text)), key=lambda i: text[i:])).all()
+    found = [text[i : i + passages.LENGTH] for i in range(len(text) - passages.LENGTH + 1)]
+    got = passages.equal_passages(raw).tolist()
+    assert len(set(zip(got, found, strict=True))) == len(set(got)) == len(set(found))
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(600, 16))
