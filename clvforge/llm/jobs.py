@@ -49,8 +49,7 @@ def pack_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the documents whose texts are equal but for the case of A-Z, and keep the newest of each group."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return exact.mark_duplicates(docs).drop("text")
+    return exact.duplicate_ids(read_table(spark, tables_dir, "documents"))
 
 
 def simhash_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 
 from clvforge.llm import bpe, embeddings, exact, hmm, language, links, packing, passages, quality, simhash
+from clvforge.llm.common import stored
 from clvforge.llm.jobs import BYTE_VOCABULARY, WORD_VOCABULARY, vocabulary_path
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -60,6 +61,27 @@ def test_exact_duplicates(docs, texts):
     assert exact.mark_duplicates(docs.limit(0)).count() == 0
 
 
+def test_exact_duplicates_in_ranges(docs, texts, monkeypatch):
+    want = {tuple(r) for r in exact.duplicate_ids(docs).collect()}
+    assert want == {(r["doc_id"], r["keep_id"], r["group_size"], r["kept"], r["text_sha256"]) for r in exact.mark_duplicates(docs).collect()}
+    shuffled = []
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name == "possible-copies":
+            shuffled.append(table.count())
+        return table
+
+    monkeypatch.setattr(exact, "stored", counted)
+    monkeypatch.setattr(exact, "BITS_PER_ROW", 1000)
+    monkeypatch.setattr(exact, "MAX_BLOCKS", 1)
+    monkeypatch.setattr(exact, "FREQUENT", 30)  # some groups are frequent, others are not
+    assert {tuple(r) for r in exact.duplicate_ids(docs).collect()} == want
+    assert len(shuffled) > 1
+    copies = sum(size > 1 for _, _, size, _, _ in want)
+    assert copies <= sum(shuffled) <= copies + 3  # texts without a copy pass straight through
+
+
 def test_simhash_groups(docs, texts):
     prints = []
     for t in texts:
