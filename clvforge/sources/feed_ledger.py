@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,6 +167,18 @@ class FeedLedger:
         return True
 
 
+def _in_steps(feed: DataFrame, handled: DataFrame, files_per_step: int) -> DataFrame:
+    """Rows of the files not yet handled, with the ``step`` that loads them: files in order of first arrival, ties by name."""
+    files = feed.groupBy("file_name").agg(F.min("received_at").alias("first")).join(handled, "file_name", "left_anti")
+    files = files.withColumn("arrived", F.to_date("first"))
+    # A file's place is the number of files of earlier days plus its place within its own day.
+    before = F.sum("files").over(Window.orderBy("arrived")) - F.col("files")
+    days = files.groupBy("arrived").agg(F.count(F.lit(1)).alias("files")).select("arrived", before.alias("before"))
+    place = F.row_number().over(Window.partitionBy("arrived").orderBy("first", "file_name")) - 1
+    steps = files.withColumn("place", place).join(days, "arrived")
+    return feed.join(steps.select("file_name", F.expr(f"(before + place) div {files_per_step}").alias("step")), "file_name")
+
+
 def resume_ingest(
     feed: DataFrame,
     ledger: FeedLedger,
@@ -176,24 +188,19 @@ def resume_ingest(
 ) -> DataFrame:
     """Load files in order of first arrival (ties by name), a bounded step at a time.
 
-    Safe to stop anywhere and call again: committed steps are skipped, an
+    The feed is read once and stored by step, so each step reads only its own
+    files. Safe to stop anywhere and call again: committed steps are skipped, an
     interrupted step is redone. Returns the loaded lines of all committed steps.
     """
-    per_file = feed.groupBy("file_name").agg(F.min("received_at").alias("first_received_at"))
-    steps = 0
-    while max_steps is None or steps < max_steps:
-        pending = (
-            per_file.join(ledger.ledger().select("file_name"), "file_name", "left_anti")
-            .orderBy("first_received_at", "file_name")
-            .limit(files_per_step)
-            .collect()
-        )
-        if not pending:
-            break
-        names = [r["file_name"] for r in pending]
+    pending = _in_steps(feed, ledger.ledger().select("file_name"), files_per_step)
+    if max_steps is not None:
+        pending = pending.filter(F.col("step") < max_steps)
+    folder = f"{ledger.root}/pending/{uuid.uuid4().hex}"
+    pending.repartition("step").write.partitionBy("step").parquet(folder)
+    steps = [name for name in list_dirs(ledger.spark, folder) if name.startswith("step=")]
+    for name in sorted(steps, key=lambda name: int(name.split("=")[1])):
         seq = len(ledger.committed_steps())
-        ledger.run_step(f"s{seq:012d}", feed.filter(F.col("file_name").isin(names)))
-        steps += 1
+        ledger.run_step(f"s{seq:012d}", ledger.spark.read.schema(feed.schema).parquet(f"{folder}/{name}"))
         if compact_every and (seq + 1) % compact_every == 0:
             ledger.compact()
     return ledger.loaded_lines()
