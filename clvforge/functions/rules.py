@@ -16,17 +16,18 @@ def consistent_sign(value="order_value", qty="order_qty_articles") -> Column:
     return F.coalesce(((v > 0) & (q > 0)) | ((v < 0) & (q < 0)), F.lit(False))
 
 
-def cap_count(c, cap: int) -> Column:
+def cap_count(c, cap: int | Column) -> Column:
     """Upper cap on a count; NULL stays NULL (``least`` would turn it into the cap)."""
     x = _col(c)
     return F.when(x > F.lit(cap), F.lit(cap).cast("long")).otherwise(x).cast("long")
 
 
-def cap_money(c, cap: float, rounded=None) -> Column:
+def cap_money(c, cap: float | Column, rounded=None) -> Column:
     """Upper cap on money; otherwise the value rounded to cents (``rounded`` if given)."""
     x = _col(c)
     r = F.round(x, 2) if rounded is None else _col(rounded)
-    return F.when(x > F.lit(float(cap)), F.lit(float(cap))).otherwise(r.cast("double"))
+    top = F.lit(cap).cast("double")
+    return F.when(x > top, top).otherwise(r.cast("double"))
 
 
 def has_returned(cnt="cnt_returns") -> Column:

@@ -82,13 +82,21 @@ def customer_measures(days: DataFrame, cfg: ClvConfig = DEFAULT_CONFIG) -> DataF
 
     Customers with no observed day get ``frequency_dnn`` 0 and NULL spend.
     """
-    rollup = day_rollup(days, cfg)
+    return measures_of_days(day_rollup(days, cfg), cfg)
+
+
+def measures_of_days(rollup: DataFrame, cfg: ClvConfig, *keys: str) -> DataFrame:
+    """The measures from ``day_rollup`` rows, per customer and ``keys``.
+
+    With ``keys``, the values of ``cfg`` may be columns named there, so that
+    every group follows its own parameters.
+    """
     obs = _observed(cfg)
 
     def when_obs(c):
         return F.when(obs, F.col(c))
 
-    agg = rollup.groupBy("customer_id").agg(
+    agg = rollup.groupBy(*keys, "customer_id").agg(
         F.count_if(obs).alias("n"),
         F.min(when_obs("order_date")).alias("first_obs"),
         F.max(when_obs("order_date")).alias("last_obs"),
@@ -100,7 +108,7 @@ def customer_measures(days: DataFrame, cfg: ClvConfig = DEFAULT_CONFIG) -> DataF
         F.sum(when_obs("low_cnt")).alias("low_cnt"),
         F.sum("value_sum").alias("target_sum"),
     )
-    return measures_at(agg, F.lit(cfg.cutoff_date))
+    return measures_at(agg, F.lit(cfg.cutoff_date), *keys)
 
 
 def measures_at(sums: DataFrame, cutoff: Column, *keep: str) -> DataFrame:

@@ -1,88 +1,125 @@
 """Back-tests: rebuild cleaned days and features under each stored parameter set.
 
-The prefix rollup of the lines does not depend on any parameter, so it is
-computed once (one shared, reused exchange) and each setting runs only the
-cheap, per-customer part of the plan on it. Settings never interact:
-each one's rows come from its own branch of a union.
+One plan serves all settings. The lines are rolled up to one row per customer,
+holding its days, which no parameter changes. That row meets the small table of
+settings, and only the pairs whose customer is active and repeats under the
+setting unfold into days again. Rows stay partitioned by customer throughout,
+so the lines are read once and shuffled twice however many settings there are.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clvforge.config import ClvConfig
-from clvforge.operators.cleaning import annotated_days, clean_from_annotated, prefix_rollup
-from clvforge.operators.features import customer_features
+from clvforge.config import SETTING_FIELDS, ClvConfig
+from clvforge.functions import consistent_sign, exact_money, invoice_day, money_to_double, round_money
+from clvforge.operators.cleaning import eligible, prefix_rollup
+from clvforge.operators.features import measures_of_days, spend_in_range, with_clips
 from clvforge.schemas import CUSTOMER_DAY_COLUMNS, FEATURE_COLUMNS
 
+_SETTINGS_SCHEMA = (
+    "setting_name string, cutoff_date date, end_date date, active_days long, min_positive_days long, "
+    "return_threshold double, max_monetary double, frequency_cap long, monetary_cap double, target_cap double"
+)
 
-def _shared_rollup(lines: DataFrame) -> DataFrame:
-    """The parameter-free rollup, hash-partitioned by customer.
 
-    Every setting's branch starts from this same subtree, so Spark computes
-    its two exchanges once and reuses them; each branch's regroup, window and
-    feature aggregates then run on that partitioning without a shuffle.
-    """
-    return prefix_rollup(lines.filter(F.col("CustomerID").isNotNull())).repartition("customer_id")
+def _settings_table(lines: DataFrame, settings: dict[str, ClvConfig]) -> DataFrame:
+    rows = [(name, *(getattr(cfg, field) for field in SETTING_FIELDS)) for name, cfg in settings.items()]
+    return lines.sparkSession.createDataFrame(rows, _SETTINGS_SCHEMA)
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+def _own_setting() -> ClvConfig:
+    """Parameters taken from the columns of each row's setting."""
+    return ClvConfig(**{field: F.col(field) for field in SETTING_FIELDS})
 
 
-def clean_orders_per_setting(lines: DataFrame, settings: dict[str, ClvConfig]) -> DataFrame:
-    rollup = _shared_rollup(lines)
-    parts = [
-        clean_from_annotated(annotated_days(rollup, cfg, partitioned_by_customer=True), cfg).select(
-            F.lit(name).alias("setting_name"), *CUSTOMER_DAY_COLUMNS
-        )
-        for name, cfg in settings.items()
-    ]
-    return _union(parts)
+def _customers(lines: DataFrame, strict_dates: bool) -> DataFrame:
+    """One row per customer: its latest day and all its days with their sums.
 
+    A customer has at most one entry per calendar day, however many lines it has.
+    """
+    dated = (
+        prefix_rollup(lines.filter(F.col("CustomerID").isNotNull()))
+        .withColumn("order_date", invoice_day("date_prefix", strict_dates))
+        .repartition("customer_id")
+    )
+    days = dated.groupBy("customer_id", "order_date").agg(
+        money_to_double(round_money(F.sum("amount"))).alias("order_value"),
+        F.sum("qty").cast("long").alias("order_qty_articles"),
+        F.count_if(F.col("amount") > 0).alias("positive_prefixes"),
+    )
+    day = F.struct("order_date", "order_value", "order_qty_articles", "positive_prefixes")
+    return days.groupBy("customer_id").agg(F.max("order_date").alias("latest_order"), F.collect_list(day).alias("days"))
+
+
+def _clean_days(lines: DataFrame, settings: dict[str, ClvConfig]) -> DataFrame:
+    """Cleaned customer-days of every setting, beside the setting's parameters.
+
+    The settings are sent to all tasks: they are a parameter table held by the
+    caller, of at most ``config.MAX_SETTINGS_ROWS`` rows when read from one.
+    """
+    cfg = _own_setting()
+    strict = any(c.strict_dates for c in settings.values())
 
-def _features_by_setting(lines: DataFrame, settings: dict[str, ClvConfig]) -> dict[str, DataFrame]:
-    rollup = _shared_rollup(lines)
-    return {
-        name: customer_features(clean_from_annotated(annotated_days(rollup, cfg, partitioned_by_customer=True), cfg), cfg)
-        for name, cfg in settings.items()
-    }
+    def positive_before_cutoff(total, day):
+        return total + F.when(day["order_date"] < cfg.cutoff_date, day["positive_prefixes"]).otherwise(0)
+
+    active = F.datediff(cfg.end_date, F.col("latest_order")) <= cfg.active_days
+    pairs = (
+        _customers(lines, strict)
+        .join(F.broadcast(_settings_table(lines, settings)), active)
+        .withColumn("cnt_positive_value", F.aggregate("days", F.lit(0).cast("long"), positive_before_cutoff))
+        .filter(eligible(cfg))
+    )
+    return pairs.select("setting_name", *SETTING_FIELDS, "customer_id", F.inline("days")).filter(consistent_sign())
+
+
+def clean_orders_per_setting(lines: DataFrame, settings: dict[str, ClvConfig]) -> DataFrame:
+    """Cleaned customer-days under each setting, equal to a separate run with that setting alone."""
+    return _clean_days(lines, settings).select("setting_name", *CUSTOMER_DAY_COLUMNS)
+
+
+def _features(lines: DataFrame, settings: dict[str, ClvConfig]) -> DataFrame:
+    cfg = _own_setting()
+    keys = ("setting_name", *SETTING_FIELDS)
+    value = exact_money("order_value")
+    days = _clean_days(lines, settings).select(
+        *keys,
+        "customer_id",
+        "order_date",
+        value.alias("value_sum"),
+        F.lit(1).alias("value_cnt"),
+        F.col("order_qty_articles").alias("qty_sum"),
+        F.lit(1).alias("qty_cnt"),
+        (value < cfg.return_threshold).cast("int").alias("low_cnt"),
+    )
+    measures = measures_of_days(days, cfg, *keys).filter(F.col("frequency_dnn") >= 1)
+    return with_clips(measures, cfg, *keys).filter(spend_in_range(cfg))
 
 
 def features_per_setting(lines: DataFrame, settings: dict[str, ClvConfig]) -> DataFrame:
-    feats = _features_by_setting(lines, settings)
-    return _union([df.select(F.lit(name).alias("setting_name"), *FEATURE_COLUMNS) for name, df in feats.items()])
+    """The feature table under each setting, equal to a separate run with that setting alone."""
+    return _features(lines, settings).select("setting_name", *FEATURE_COLUMNS)
 
 
 def clip_counts(lines: DataFrame, settings: dict[str, ClvConfig]) -> DataFrame:
-    """Per setting and capped measure: feature rows in total and rows above the cap."""
-    feats = _features_by_setting(lines, settings)
-    parts = []
-    for name, df in feats.items():
-        cfg = settings[name]
-        wide = df.agg(
+    """Per setting and capped measure: feature rows in total and rows above the cap; 0 without feature rows."""
+    caps = {"frequency_btyd": "frequency_cap", "monetary_btyd": "monetary_cap", "target_monetary": "target_cap"}
+    counts = (
+        _features(lines, settings)
+        .groupBy("setting_name")
+        .agg(
             F.count(F.lit(1)).alias("rows_total"),
-            F.count_if(F.col("frequency_btyd") > cfg.frequency_cap).alias("frequency_btyd"),
-            F.count_if(F.col("monetary_btyd") > cfg.monetary_cap).alias("monetary_btyd"),
-            F.count_if(F.col("target_monetary") > cfg.target_cap).alias("target_monetary"),
-        )
-        stacked = wide.selectExpr(
-            "rows_total",
-            "stack(3, 'frequency_btyd', frequency_btyd, 'monetary_btyd', monetary_btyd, "
-            "'target_monetary', target_monetary) as (capped_column, rows_clipped)",
-        )
-        parts.append(
-            stacked.select(
-                F.lit(name).alias("setting_name"),
-                "capped_column",
-                F.col("rows_clipped").cast("long").alias("rows_clipped"),
-                F.col("rows_total").cast("long").alias("rows_total"),
-            )
+            *(F.count_if(F.col(measure) > F.col(cap)).alias(measure) for measure, cap in caps.items()),
         )
-    return _union(parts)
+    )
+    every = _settings_table(lines, settings).select("setting_name").join(counts, "setting_name", "left")
+    return (
+        every.na.fill(0)
+        .unpivot(["setting_name", "rows_total"], list(caps), "capped_column", "rows_clipped")
+        .select("setting_name", "capped_column", "rows_clipped", "rows_total")
+    )
 
 
 # DuckDB statements for the back-tests. They read the parameter sets from

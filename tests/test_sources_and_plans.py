@@ -97,12 +97,12 @@ def test_command_line_lists_every_job():
         assert expected in names
 
 
-def test_settings_reuse_one_rollup(spark, sf001):
-    from clvforge.config import settings_from_table
+def test_settings_share_one_plan(spark, sf001):
+    from clvforge.config import DEFAULT_CONFIG
     from clvforge.plans.settings import features_per_setting
 
-    settings = settings_from_table(read_table(spark, sf001, "clv_settings"))
-    df = features_per_setting(read_table(spark, sf001, "invoice_lines"), settings)
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("ReusedExchange") >= len(settings) - 1
+    lines = read_table(spark, sf001, "invoice_lines")
+    many = {f"days_{n}": DEFAULT_CONFIG.replace(active_days=n) for n in range(60, 100)}
+    plan = _plan(features_per_setting(lines, many))
+    assert plan.count("Scan parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
