@@ -50,10 +50,12 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     lines = _lines(spark, path)
     in_block = Window.partitionBy("file", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     begins = (F.col("before") + F.sum("quotes").over(in_block) - F.col("quotes")) % 2 == 0
+    placed = lines.join(_quotes_before(lines), ["file", "block"]).withColumn("begins", begins)
+    # A line that begins a record and closes its quotes is a record by itself, as most lines are.
+    alone = F.col("begins") & (F.col("quotes") % 2 == 0)
     records = (
-        lines.join(_quotes_before(lines), ["file", "block"])
-        .withColumn("begin", F.when(begins, F.col("place")))
-        .withColumn("begin", F.last("begin", ignorenulls=True).over(in_block))
+        placed.filter(~alone)
+        .withColumn("begin", F.last(F.when(F.col("begins"), F.col("place")), ignorenulls=True).over(in_block))
         .groupBy("file", "block", "begin")
         .agg(_joined("place"), F.sum("quotes").alias("quotes"))
     )
@@ -66,15 +68,16 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
         .groupBy("file", "record")
         .agg(_joined("block"))
     )
-    whole = records.filter(~in_pieces).select("text").unionByName(crossing.select("text"))
-    return whole.filter(~F.col("text").isin("", "\r"))
+    broken = records.filter(~in_pieces).select("text").unionByName(crossing.select("text"))
+    return placed.filter(alone).select("text").unionByName(broken).filter(~F.col("text").isin("", "\r"))
 
 
 def load_csv_in_blocks(spark: SparkSession, path: str, schema: T.StructType = INVOICE_LINES) -> DataFrame:
     """Headerless CSV as ``load_csv`` reads it with ``line_breaks``, with many tasks sharing a large file.
 
-    The text is shuffled once for this, so it pays for files of several blocks
-    (``spark.sql.files.maxPartitionBytes``). Quotes must enclose whole fields:
+    The text is shuffled for this, and a megabyte costs several times the work
+    of ``load_csv``. It pays where single files are so large that one task would
+    take too long and many cores are free. Quotes must enclose whole fields:
     a quote inside an unquoted field fails the load, as it hides where records
     begin.
     """
