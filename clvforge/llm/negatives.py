@@ -184,7 +184,8 @@ def mine_hard_negatives(
         )
         met = chunks.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
         columns = ["a_ids", "a_labels", "a_vectors", "windows", "ids", "labels", "vectors"]
-        return met.join(blocks, ["dims", "part"]).select(columns).mapInPandas(
+        # Spark takes the repeated anchors for as small as one copy of them, and would broadcast them all.
+        return met.join(blocks.hint("merge"), ["dims", "part"]).select(columns).mapInPandas(
             compare, "anchor long, falling long, negative boolean, partner long"
         )
 

@@ -53,3 +53,13 @@ def test_large_components_keep_exact_scores(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     got = negatives.mine_hard_negatives(df, F.col("vec_id") % 10 == 0).collect()
     assert sorted(map(tuple, got)) == plain_negatives(rows, 10)
+
+
+def test_anchors_repeated_for_every_block_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(negatives, "BLOCK_ROWS", 16)
+    rows = [(i, [float(i % 7), 1.0], i % 3) for i in range(200)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = negatives.mine_hard_negatives(df, F.col("vec_id") % 10 == 0)
+    assert sorted(map(tuple, found.collect())) == plain_negatives(rows, 10)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [dims" in plan and "BroadcastHashJoin [dims" not in plan
