@@ -15,6 +15,10 @@ from clvforge.schemas import INVOICE_LINE_COLUMNS, PREDICTORS
 from clvforge.sources.tables import ensure_checkpoint_dir
 
 
+#: Lines compared by one task, about.
+TASK_LINES = 500_000
+
+
 def _stack(df: DataFrame, names: list[str], label: str, value: str) -> DataFrame:
     """Turn one wide row into (label, value) rows."""
     pairs = ", ".join(f"'{n}', `{n}`" for n in names)
@@ -22,9 +26,15 @@ def _stack(df: DataFrame, names: list[str], label: str, value: str) -> DataFrame
 
 
 def repeated_line_report(lines: DataFrame) -> DataFrame:
-    """Lines that occur more than once, identical in all 8 columns (NULL matches NULL)."""
+    """Lines that occur more than once, identical in all 8 columns (NULL matches NULL).
+
+    Most lines are different, so a task holds nearly all lines that it counts.
+    They are dealt out first, to more tasks the more lines there are.
+    """
+    tasks = lines.count() // TASK_LINES + 1
     return (
-        lines.groupBy(*INVOICE_LINE_COLUMNS)
+        lines.repartition(tasks, *INVOICE_LINE_COLUMNS)
+        .groupBy(*INVOICE_LINE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )

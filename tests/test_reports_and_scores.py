@@ -121,3 +121,9 @@ def test_scores_follow_the_predictors_only(spark, sf001):
             continue
         assert p is not None and math.isfinite(p)
         assert by_predictors.setdefault(key, p) == p
+
+
+def test_repeated_lines_are_counted_by_more_tasks_the_more_lines_there_are(spark, sf001, monkeypatch):
+    monkeypatch.setattr(reports, "TASK_LINES", 1000)
+    lines = read_table(spark, sf001, "invoice_lines")
+    assert reports.repeated_line_report(lines).rdd.getNumPartitions() == lines.count() // 1000 + 1
