@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from clvforge.config import DEFAULT_CONFIG
 from clvforge.plans import btyd_jobs, named_tables
 from clvforge.plans.csv_run import csv_to_predictions
-from clvforge.plans.pipeline import invoice_features
+from clvforge.plans.pipeline import REFRESHED, invoice_features
 from clvforge.schemas import INVOICE_LINE_COLUMNS, SCORING_INPUT
+from clvforge.sources import csv_io
 from clvforge.sources.csv_io import load_csv, write_csv
 from clvforge.sources.tables import TableStore, read_table
 
@@ -34,7 +35,15 @@ def test_csv_export_to_predictions_with_another_cutoff(spark, sf001):
     store = TableStore(spark, f"{folder}/out/tables")
     loaded = store.read("data_source")
     assert loaded.exceptAll(lines).isEmpty() and lines.exceptAll(loaded).isEmpty()
-    assert store.read("features_n_target").count() == invoice_features(lines, cfg).count()
+    assert store.read(f"{REFRESHED}/features_n_target").count() == invoice_features(lines, cfg).count()
+
+
+def test_large_exports_are_written_in_many_files(spark, monkeypatch):
+    monkeypatch.setattr(csv_io, "FILE_ROWS", 100)
+    folder = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/lines"
+    write_csv(spark.range(1000).coalesce(1), folder, header=False)
+    assert sum(name.endswith(".csv") for name in os.listdir(folder)) == 10
+    assert sorted(r.id for r in load_csv(spark, folder, "id long", line_breaks=True).collect()) == list(range(1000))
 
 
 def test_load_fails_on_a_line_outside_the_schema(spark):
@@ -59,8 +68,8 @@ def test_named_tables_are_replaced_on_every_run(spark, sf001):
 def test_purchases_after_the_cutoff(spark, sf001):
     found = {r.frequency_btyd: r for r in btyd_jobs.btyd_holdout_check_job(spark, sf001).collect()}
     store = TableStore.for_session(spark)
-    feats = {r.customer_id: r.frequency_btyd for r in store.read("features_n_target").collect()}
-    days = {(r.customer_id, r.order_date) for r in store.read("data_cleaned").collect()}
+    feats = {r.customer_id: r.frequency_btyd for r in store.read(f"{REFRESHED}/features_n_target").collect()}
+    days = {(r.customer_id, r.order_date) for r in store.read(f"{REFRESHED}/data_cleaned").collect()}
     made = Counter(c for c, d in days if dt.date(2011, 8, 9) <= d <= dt.date(2011, 12, 12))
     for frequency, row in found.items():
         own = [c for c, f in feats.items() if f == frequency]
