@@ -17,15 +17,22 @@ from clvforge.config import DEFAULT_CONFIG, ClvConfig
 from clvforge.functions import date_prefix, invoice_day
 
 
+#: Lines whose days are sorted by one task, about.
+TASK_LINES = 200_000
+
+
 def product_days(lines: DataFrame, cfg: ClvConfig = DEFAULT_CONFIG) -> DataFrame:
     """Units bought and returned per customer, product and day; lines without any of them are left out.
 
     Lines are summed per date text first, so that dates are parsed once per text and customer.
+    They are shuffled by customer and product before that, which serves all later steps too.
     """
     quantity = F.col("Quantity")
     by_text = (
         lines.filter(F.col("CustomerID").isNotNull() & quantity.isNotNull())
-        .groupBy(F.col("CustomerID").alias("customer_id"), "StockCode", date_prefix("InvoiceDate").alias("date_prefix"))
+        .select(F.col("CustomerID").alias("customer_id"), "StockCode", date_prefix("InvoiceDate").alias("date_prefix"), "Quantity")
+        .repartition(lines.count() // TASK_LINES + 1, "customer_id", "StockCode")
+        .groupBy("customer_id", "StockCode", "date_prefix")
         .agg(
             F.sum(F.greatest(quantity, F.lit(0))).alias("bought"),
             F.sum(F.greatest(-quantity, F.lit(0))).alias("returned"),

@@ -123,3 +123,8 @@ def test_bitmaps_count_the_order_days(spark, sf001, cutoff):
     got = {tuple(r) for r in periods.order_days_between(merged, dt.date(2010, 12, 1), cutoff).collect()}
     summary = customer_summary(days, DEFAULT_CONFIG.replace(cutoff_date=cutoff))
     assert got == {tuple(r) for r in summary.select("customer_id", "frequency_dnn").collect()}
+
+
+def test_returns_are_matched_after_one_shuffle_of_each_side(spark, sf001):
+    plan = matched_returns(read_table(spark, sf001, "invoice_lines"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("- Exchange ") == 3  # returns, purchases, and unmatched returns
