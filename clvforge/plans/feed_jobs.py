@@ -75,4 +75,4 @@ def resume_feed_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load files one bounded step at a time in arrival order; rerunning resumes, never repeats."""
     feed, fields = feed_and_fields(spark, tables_dir)
     ledger = FeedLedger(spark, f"{shared_dir(spark)}/clv_feed_resume/{source_key(tables_dir)}", fields)
-    return resume_ingest(feed, ledger, files_per_step=64)
+    return resume_ingest(feed, ledger, files_per_step=64, full_steps=32)

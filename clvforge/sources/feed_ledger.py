@@ -19,9 +19,11 @@ from pyspark.sql import types as T
 
 from clvforge.functions import invoice_day
 from clvforge.sources.feed import accepted_lines, bad_lines, file_outcomes, first_deliveries, classify_lines, loaded_schema
-from clvforge.sources.tables import hadoop_fs, ensure_checkpoint_dir, list_dirs, path_exists
+from clvforge.sources.tables import hadoop_fs, list_dirs, path_exists, written
 
 COMMIT_MARKER = "_COMMITTED"
+# Stored files in which a step waits to be loaded, at most.
+STEP_FILES = 16
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -135,10 +137,10 @@ class FeedLedger:
         """Handle the not-yet-handled files among ``feed_rows``; False if the step was already committed."""
         if self.is_committed(step_id):
             return False
-        ensure_checkpoint_dir(self.spark)
         handled = self.ledger().select("file_name")
         fresh = first_deliveries(feed_rows.join(handled, "file_name", "left_anti"))
-        classified = classify_lines(fresh, self.fields).checkpoint()
+        folder = f"{self.root}/steps/{step_id}--{uuid.uuid4().hex[:8]}"
+        classified = written(classify_lines(fresh, self.fields), f"{folder}/classified")
         per_file = fresh.groupBy("file_name").agg(F.min("received_at").alias("first_received_at"))
         outcomes = file_outcomes(classified)
         ledger_rows = per_file.join(outcomes, "file_name", "left").select(
@@ -157,7 +159,6 @@ class FeedLedger:
             .groupBy("customer_id")
             .agg(F.max("day").alias("latest_order"))
         )
-        folder = f"{self.root}/steps/{step_id}--{uuid.uuid4().hex[:8]}"
         lines.write.mode("errorifexists").parquet(f"{folder}/lines")
         bad_lines(classified).write.mode("errorifexists").parquet(f"{folder}/quarantine")
         latest.write.mode("errorifexists").parquet(f"{folder}/latest")
@@ -167,16 +168,19 @@ class FeedLedger:
         return True
 
 
-def _in_steps(feed: DataFrame, handled: DataFrame, files_per_step: int) -> DataFrame:
+def _in_steps(feed: DataFrame, handled: DataFrame, files_per_step: int, full_steps: int | None) -> DataFrame:
     """Rows of the files not yet handled, with the ``step`` that loads them: files in order of first arrival, ties by name."""
     files = feed.groupBy("file_name").agg(F.min("received_at").alias("first")).join(handled, "file_name", "left_anti")
     files = files.withColumn("arrived", F.to_date("first"))
     # A file's place is the number of files of earlier days plus its place within its own day.
     before = F.sum("files").over(Window.orderBy("arrived")) - F.col("files")
-    days = files.groupBy("arrived").agg(F.count(F.lit(1)).alias("files")).select("arrived", before.alias("before"))
+    size = F.lit(files_per_step).cast("long")
+    if full_steps is not None:
+        size = F.greatest(size, F.ceil(F.sum("files").over(Window.partitionBy()) / full_steps))
+    days = files.groupBy("arrived").agg(F.count(F.lit(1)).alias("files")).select("arrived", before.alias("before"), size.alias("size"))
     place = F.row_number().over(Window.partitionBy("arrived").orderBy("first", "file_name")) - 1
     steps = files.withColumn("place", place).join(days, "arrived")
-    return feed.join(steps.select("file_name", F.expr(f"(before + place) div {files_per_step}").alias("step")), "file_name")
+    return feed.join(steps.select("file_name", F.expr("(before + place) div size").alias("step")), "file_name")
 
 
 def resume_ingest(
@@ -185,18 +189,23 @@ def resume_ingest(
     files_per_step: int = 256,
     max_steps: int | None = None,
     compact_every: int = 50,
+    full_steps: int | None = None,
 ) -> DataFrame:
     """Load files in order of first arrival (ties by name), a bounded step at a time.
 
+    With ``full_steps``, more files than fit into so many steps make the steps
+    larger instead of more, since every step costs some seconds whatever its size.
+
     The feed is read once and stored by step, so each step reads only its own
     files. Safe to stop anywhere and call again: committed steps are skipped, an
     interrupted step is redone. Returns the loaded lines of all committed steps.
     """
-    pending = _in_steps(feed, ledger.ledger().select("file_name"), files_per_step)
+    pending = _in_steps(feed, ledger.ledger().select("file_name"), files_per_step, full_steps)
     if max_steps is not None:
         pending = pending.filter(F.col("step") < max_steps)
     folder = f"{ledger.root}/pending/{uuid.uuid4().hex}"
-    pending.repartition("step").write.partitionBy("step").parquet(folder)
+    # Several files a step, so that many tasks can write and read it.
+    pending.repartition("step", F.pmod(F.xxhash64("file_name"), F.lit(STEP_FILES))).write.partitionBy("step").parquet(folder)
     steps = [name for name in list_dirs(ledger.spark, folder) if name.startswith("step=")]
     for name in sorted(steps, key=lambda name: int(name.split("=")[1])):
         seq = len(ledger.committed_steps())

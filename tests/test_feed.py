@@ -163,3 +163,12 @@ def test_stream_ingest_restarts_exactly_once(spark, feed):
     got = [tuple(r) for r in ledger.loaded_lines().collect()]
     assert len(got) == len(set(got)) and set(got) == expected
     assert {r.file_name for r in ledger.quarantine().collect()} == {"inbound/b.csv"}
+
+
+def test_a_large_backlog_makes_steps_larger_instead_of_more(spark, feed):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    once, stepped = (FeedLedger(spark, f"{root}/{name}", FIELDS) for name in ("once", "stepped"))
+    full = {tuple(r) for r in resume_ingest(feed, once).collect()}
+    assert feed.select("file_name").distinct().count() > 2
+    assert {tuple(r) for r in resume_ingest(feed, stepped, files_per_step=1, full_steps=2).collect()} == full
+    assert len(stepped.committed_steps()) == 2
