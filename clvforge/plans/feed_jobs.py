@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clvforge.sources import feed as fd
 from clvforge.sources.feed_ledger import FeedLedger, resume_ingest
-from clvforge.sources.tables import TableStore, ensure_checkpoint_dir, read_table, shared_dir
+from clvforge.sources.tables import TableStore, read_table, shared_dir, written
 
 QUARANTINE_TABLE = "feed_quarantine"
 LOADED_TABLE = "data_source"
@@ -28,8 +29,8 @@ def feed_and_fields(spark: SparkSession, tables_dir: str):
 
 
 def classified_first_deliveries(feed: DataFrame, fields) -> DataFrame:
-    ensure_checkpoint_dir(feed.sparkSession)
-    return fd.classify_lines(fd.first_deliveries(feed), fields).checkpoint()
+    folder = f"{shared_dir(feed.sparkSession)}/clv_classified/{uuid.uuid4().hex}"
+    return written(fd.classify_lines(fd.first_deliveries(feed), fields), folder)
 
 
 def validate_invoice_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:

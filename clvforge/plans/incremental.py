@@ -43,6 +43,8 @@ CLEAN_FILES = "clean_state/applied_files"
 # A bucket gets about so many lines at the start, within these numbers of buckets.
 BUCKET_LINES = 10_000_000
 BUCKETS = (8, 4096)
+# Tasks that share the writing of a large bucket.
+BUCKET_TASKS = 8
 # Lists of applied files are joined into one when there are so many.
 FILE_LISTS = 50
 
@@ -55,7 +57,8 @@ def bucket_names(lines: DataFrame) -> list[str]:
 
 def _in_buckets(df: DataFrame, total: int) -> DataFrame:
     number = F.pmod(F.xxhash64("customer_id"), F.lit(total))
-    return df.withColumn("part", F.concat(number.cast("string"), F.lit(f"-of-{total}"))).repartition("part")
+    df = df.withColumn("part", F.concat(number.cast("string"), F.lit(f"-of-{total}")))
+    return df.repartition("part", F.pmod(F.hash("customer_id"), F.lit(BUCKET_TASKS)))
 
 
 def _total_buckets(store: TableStore, name: str) -> int:

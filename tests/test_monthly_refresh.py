@@ -98,3 +98,15 @@ def test_customers_lose_their_row(spark, store):
     monthly.start_tables(store, _lines(spark, ["a", "b"]))
     loaded = _loaded(_lines(spark, ["b"], days=["05/01/11"], price=20_000.0), dt.date(2011, 6, 1))
     assert tuple(monthly.refresh_by_month(store, loaded).first())[1:] == (1, 1, 1, 0, 0, 1, 1)
+
+
+def test_many_tasks_write_a_large_bucket(spark):
+    customers = spark.range(1000).select(F.col("id").cast("string").alias("customer_id"))
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # tables this small would be joined into one task again
+    try:
+        tasks = inc._in_buckets(customers, 1).select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set(key, before)
+    assert tasks > 1
