@@ -27,13 +27,19 @@ def run_feed_stream(
     available_now: bool = True,
     compact_every: int = 50,
     after_step: Callable[[str], None] | None = None,
+    full_batches: int | None = None,
 ):
     """Start the ingest stream; with ``available_now`` it drains the folder and stops.
 
     Every ``compact_every`` batches the ledger is folded into a snapshot, so
     checking for already-handled files stays cheap on a long-running stream.
     ``after_step`` gets the id of every handled step, again if its batch is replayed.
+    With ``full_batches``, a folder of more files than fit into so many batches makes
+    the batches larger instead of more, since every batch costs some seconds whatever its size.
     """
+    if full_batches is not None:
+        files = len(spark.read.schema(INVOICE_FEED).parquet(source_dir).inputFiles())
+        max_files_per_trigger = max(max_files_per_trigger, -(-files // full_batches))
     stream = (
         spark.readStream.schema(INVOICE_FEED)
         .option("maxFilesPerTrigger", max_files_per_trigger)

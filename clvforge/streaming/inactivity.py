@@ -2,22 +2,19 @@
 
 Two streams follow each other. The first loads the delivered files and passes
 on the order days of the accepted ones. The second keeps the order days of every
-customer, with a timer for the day on which the customer falls inactive. The
-timers follow the arrival times of the deliveries, so a customer is reported
-without a line of its own, and a history that is read again gives the same
-reports. A late file changes the customer's order days, and with them all spells
-reported before.
+customer, and with each batch also reports the customers without a line in it
+whose time has run out. Time follows the arrival of the deliveries, so a history
+that is read again gives the same reports. A late file changes the customer's
+order days, and with them all spells reported before.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clvforge.config import DEFAULT_CONFIG
 from clvforge.sources.feed import INGEST_INVOICE_FEED_SQL
@@ -27,27 +24,28 @@ from clvforge.streaming.customer_days import ANY_AGE
 from clvforge.streaming.feed_stream import run_feed_stream
 
 ORDER_DAYS = "customer_id string, day int, received_at timestamp"
-# Days are counted from 1970-01-01; ``inactive`` tells whether the customer was inactive at the time of the report.
-HISTORY = "customer_id string, days array<int>, inactive boolean"
+# Days are counted from 1970-01-01; ``heard`` is when the customer's newest delivery came, and ``inactive`` tells
+# whether the customer was inactive at the time of the report.
+HISTORY = "customer_id string, days array<int>, heard timestamp, inactive boolean"
 DAY_MS = 86_400_000
 
 
-def follow_customer(active_days: int):
-    """The state function: merge new order days, and report the customer now or when the timer runs out."""
+def report_to(log: ChangeLog, active_days: int, disorder: str) -> Callable[[DataFrame, int], None]:
+    """The function that reports a batch's changed histories, and the customers who fell inactive without a new line."""
 
-    def follow(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        days = set(state.get[0]) if state.exists else set()
-        for part in parts:
-            days.update(part["day"].tolist())
-        days = sorted(days)
-        state.update((days,))
-        inactive_from = (days[-1] + active_days + 1) * DAY_MS
-        inactive = inactive_from <= state.getCurrentWatermarkMs()
-        if not inactive:
-            state.setTimeoutTimestamp(inactive_from)
-        yield pd.DataFrame({"customer_id": [key[0]], "days": [days], "inactive": [inactive]})
+    def report(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        try:
+            told = log.current(["customer_id"], ["days", "heard", "inactive"], HISTORY)
+            heard = changed.select("heard").unionByName(told.select("heard"))
+            now = heard.select(F.unix_millis(F.max("heard") - F.expr(f"INTERVAL {disorder}"))).first()[0]
+            run_out = (F.element_at("days", -1).cast("long") + active_days + 1) * DAY_MS <= F.lit(now)
+            silent = told.filter(~F.col("inactive") & run_out).drop("inactive").join(changed, "customer_id", "left_anti")
+            log.write_batch(changed.unionByName(silent).withColumn("inactive", run_out), batch_id)
+        finally:
+            changed.unpersist()
 
-    return follow
+    return report
 
 
 def run_inactivity_stream(
@@ -58,11 +56,13 @@ def run_inactivity_stream(
     active_days: int = DEFAULT_CONFIG.active_days,
     max_files_per_trigger: int = 1,
     disorder: str = "1 day",
+    full_batches: int | None = None,
 ) -> ChangeLog:
     """Drain the delivered files of ``source_dir`` and return the log of reports.
 
     Call it again, with the same ``work_dir``, to go on with files that came
     since, or after a stop. Deliveries may arrive out of order by ``disorder``.
+    ``full_batches`` is that of ``run_feed_stream``.
     """
     days_dir = f"{work_dir}/order_days"
 
@@ -71,18 +71,17 @@ def run_inactivity_stream(
         ledger.order_days(step_id).write.mode("append").parquet(days_dir)
 
     run_feed_stream(
-        spark, source_dir, ledger, f"{work_dir}/feed_checkpoint", max_files_per_trigger=max_files_per_trigger, after_step=pass_on
+        spark, source_dir, ledger, f"{work_dir}/feed_checkpoint", max_files_per_trigger=max_files_per_trigger, after_step=pass_on,
+        full_batches=full_batches,
     )
     log = ChangeLog(spark, f"{work_dir}/reports")
     days = spark.readStream.schema(ORDER_DAYS).option("maxFileAge", ANY_AGE).parquet(days_dir)
-    histories = (
-        days.withWatermark("received_at", disorder)
-        .groupBy("customer_id")
-        .applyInPandasWithState(follow_customer(active_days), HISTORY, "days array<int>", "update", GroupStateTimeout.EventTimeTimeout)
+    histories = days.groupBy("customer_id").agg(
+        F.sort_array(F.collect_set("day")).alias("days"), F.max("received_at").alias("heard")
     )
     query = (
         histories.writeStream.outputMode("update")
-        .foreachBatch(log.write_batch)
+        .foreachBatch(report_to(log, active_days, disorder))
         .option("checkpointLocation", f"{work_dir}/days_checkpoint")
         .trigger(availableNow=True)
         .start()

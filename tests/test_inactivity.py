@@ -56,3 +56,13 @@ def test_equals_the_whole_feed(spark, sf001, tmp_path):
     feed.coalesce(1).write.parquet(f"{tmp_path}/in/all")
     log = run_inactivity_stream(spark, f"{tmp_path}/in/*", FeedLedger(spark, f"{tmp_path}/ledger", fields), f"{tmp_path}/work")
     assert assert_same_rows(inactive_spells(log), sf001, INACTIVE_SPELLS_SQL) > 0
+
+
+def test_a_large_backlog_makes_batches_larger_not_more(spark, sf001, tmp_path):
+    fields = declared_fields(read_table(spark, sf001, "field_specs"))
+    for n in range(1, 6):
+        deliver(spark, f"{tmp_path}/in", n, dt.datetime(2011, 1, n), [("a", f"01/0{n}/11")])
+    ledger = FeedLedger(spark, f"{tmp_path}/ledger", fields)
+    log = run_inactivity_stream(spark, f"{tmp_path}/in/*", ledger, f"{tmp_path}/work", full_batches=2)
+    assert len(ledger.committed_steps()) == 2
+    assert spells(log) == [("a", D(2011, 1, 5), D(2011, 4, 6), None)]
